@@ -12,7 +12,6 @@ import math
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import (
     Imputer,
-    OneHotEncoder,
     SQLTransformer,
     StandardScaler,
     StringIndexerModel,
@@ -186,13 +185,32 @@ def indexer_from_vocabulary(
     return model
 
 
-def one_hot_stage(cols: list[str], suffix: str = "_index", out_suffix: str = "_onehot") -> OneHotEncoder:
-    """Indicator vectors without the last category (MLlib's dropLast)."""
-    return OneHotEncoder(
-        inputCols=[f"{c}{suffix}" for c in cols],
-        outputCols=[f"{c}{out_suffix}" for c in cols],
-        dropLast=True,
+def indicator_array(index: str | Column, width: int) -> Column:
+    """A 0/1 list of ``width`` doubles with a 1 at ``index``; all zeros past the end.
+
+    This is one-hot encoding with the last category dropped: an index equal
+    to ``width`` (the last category, or the extra index of missing values)
+    gives all zeros.  Built from array expressions, it stays in the JVM.
+    """
+    idx = F.col(index) if isinstance(index, str) else index
+    if width <= 0:
+        return F.array().cast("array<double>")
+    return F.transform(
+        F.sequence(F.lit(0), F.lit(width - 1)),
+        lambda i: F.when(i.cast("double") == idx, F.lit(1.0)).otherwise(F.lit(0.0)),
+    )
+
+
+def vocabulary_sizes(vocab: DataFrame, cols: list[str]) -> dict[str, int]:
+    """Number of ranked (non-NULL) values of each column in a vocabulary."""
+    rows = (
+        vocab.where(F.col("value").isNotNull())
+        .groupBy("column_name")
+        .agg(F.count(F.lit(1)).alias("k"))
+        .collect()
     )
+    sizes = {r["column_name"]: int(r["k"]) for r in rows}
+    return {c: sizes.get(c, 0) for c in cols}
 
 
 def fit_scaler(df: DataFrame, cols: list[str], vec: str = "num_vec", out: str = "num_scaled"):

@@ -29,9 +29,10 @@ from featurelake.operators.features import (
     fit_scaler,
     frequency_index,
     indexer_from_vocabulary,
+    indicator_array,
     median_fill_stage,
-    one_hot_stage,
     pipeline_model,
+    vocabulary_sizes,
 )
 from featurelake.operators.metrics import auc_pr as auc_pr_of, auc_roc as auc_roc_of
 from featurelake.session import run_folder
@@ -151,23 +152,27 @@ def feature_preparation(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def one_hot_encode(spark: SparkSession, folder: str) -> DataFrame:
-    """Indicator lists of job A's seven indexed categories, one row per row and column."""
+    """Indicator lists of job A's seven indexed categories, one row per row and column.
+
+    A column with k values has k + 1 indexes (the extra one for NULL); its
+    list has k slots, so the extra index is all zeros.
+    """
     rows = prepared_rows(spark, folder)
     vocab = frequency_index(rows, CATEGORY_COLUMNS)
     indexer = indexer_from_vocabulary(vocab, CATEGORY_COLUMNS, "keep")
+    sizes = vocabulary_sizes(vocab, CATEGORY_COLUMNS)
     indexed = indexer.transform(rows)
-    encoded = one_hot_stage(CATEGORY_COLUMNS).fit(indexed).transform(indexed)
     pairs = F.array(
         *[
             F.struct(
                 F.lit(c).alias("column_name"),
                 F.col(f"{c}_index").alias("index"),
-                vector_to_array(f"{c}_onehot").alias("indicator"),
+                indicator_array(f"{c}_index", sizes[c]).alias("indicator"),
             )
             for c in CATEGORY_COLUMNS
         ]
     )
-    return encoded.select(*ROW_ID, F.inline(pairs))
+    return indexed.select(*ROW_ID, F.inline(pairs))
 
 
 def model_store_reload(spark: SparkSession, folder: str) -> DataFrame:
@@ -218,3 +223,18 @@ def auc_roc_binned(spark: SparkSession, folder: str) -> DataFrame:
 def auc_pr_binned(spark: SparkSession, folder: str) -> DataFrame:
     """Precision-recall AUC from a curve of about 1000 equal-count bins."""
     return auc_pr_of(score_rows(spark, folder), bins=1000)
+
+
+def split_rows(spark: SparkSession, folder: str, seed: int = 0) -> DataFrame:
+    """Every manifest row with ``in_train``: about 75% training, keyed on the row.
+
+    Copies of a row share (source_file, line_no), so they land on one side.
+    """
+    from featurelake.operators.sampling import random_split as keyed_split
+
+    return keyed_split(manifest(spark, folder).select(*ROW_ID), ROW_ID, 0.75, seed)
+
+
+def random_split(spark: SparkSession, folder: str) -> DataFrame:
+    """Training or test side of each manifest row, reproducible for seed 0."""
+    return split_rows(spark, folder, seed=0)
