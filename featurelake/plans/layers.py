@@ -156,10 +156,11 @@ def vector_first_slot(spark: SparkSession, folder: str) -> DataFrame:
     return gold.select("PassengerId", F.get("HomePlanet_ENC", 0).alias("home_planet_first"))
 
 
-def gold_features(gold: DataFrame) -> DataFrame:
+def gold_features(gold: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """(PassengerId, features, label) from every gold column but the id and the label.
 
     NULL and NaN numbers are filled with the column's exact median over gold.
+    Columns named in ``keep`` are carried along unchanged.
     """
     medians = exact_medians(gold, NUMERIC_COLUMNS)
     filled = [
@@ -167,7 +168,9 @@ def gold_features(gold: DataFrame) -> DataFrame:
         for c in NUMERIC_COLUMNS
     ]
     features = F.concat(F.array(*filled), *[F.col(f"{c}_ENC") for c in GOLD_CATEGORIES])
-    return gold.select("PassengerId", features.alias("features"), F.col("Transported").alias("label"))
+    return gold.select(
+        "PassengerId", features.alias("features"), F.col("Transported").alias("label"), *(keep or [])
+    )
 
 
 def assemble_gold_features(spark: SparkSession, folder: str) -> DataFrame:

@@ -182,18 +182,23 @@ def model_store_reload(spark: SparkSession, folder: str) -> DataFrame:
     path = f"{run_folder(spark, 'feature_model')}/model"
     model.write().overwrite().save(path)
     reloaded = PipelineModel.load(path)
-    a = feature_rows(model, rows).select(
-        *ROW_ID, vector_to_array("features").alias("fa"), F.col("label").alias("la")
+    # Each side is reduced to a count per distinct (row, features, label);
+    # copies of a row then compare as counts, never as pairs.
+    def counted(m: PipelineModel) -> DataFrame:
+        out = feature_rows(m, rows).select(*ROW_ID, vector_to_array("features").alias("f"), "label")
+        return out.groupBy(*ROW_ID, "f", "label").count()
+
+    a = counted(model).withColumnRenamed("count", "na")
+    b = counted(reloaded).withColumnRenamed("count", "nb")
+    both = a.join(b, [*ROW_ID, "f", "label"], "full_outer")
+    differ = both.select(
+        F.greatest(F.coalesce("na", F.lit(0)) - F.coalesce("nb", F.lit(0)), F.lit(0)).alias("d")
+    ).agg(F.sum("d")).first()[0]
+    n_rows = rows.count()
+    n_differing = int(differ or 0)
+    return spark.createDataFrame(
+        [(path, n_rows, n_differing)], "model_path string, n_rows bigint, n_differing bigint"
     )
-    b = feature_rows(reloaded, rows).select(
-        *ROW_ID, vector_to_array("features").alias("fb"), F.col("label").alias("lb")
-    )
-    # Rows equal in (source_file, line_no) are copies, so pair them up by key
-    # and position among copies.
-    differ = a.join(b, ROW_ID).where((F.col("fa") != F.col("fb")) | (F.col("la") != F.col("lb")))
-    stats = rows.agg(F.count(F.lit(1)).alias("n_rows"))
-    diffs = differ.agg(F.count(F.lit(1)).alias("n_differing"))
-    return stats.crossJoin(diffs).select(F.lit(path).alias("model_path"), "n_rows", "n_differing")
 
 
 def score_rows(spark: SparkSession, folder: str) -> DataFrame:
