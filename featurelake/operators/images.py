@@ -10,6 +10,7 @@ with NumPy, one vectorised call per batch.
 
 from __future__ import annotations
 
+import functools
 import math
 
 import numpy as np
@@ -157,3 +158,66 @@ def augmented(df: DataFrame, seed: int, keys: list[str], pixels: str = "pixels")
     staged = staged.withColumn("_box", crop_box(seed, keys))
     staged = staged.withColumn("_aug", resized_crop_pixels("_aug", "_box"))
     return staged.withColumn("values", normalized("_aug")).drop("_aug", "_box")
+
+
+def grey_from_bgr(data: bytes, n_channels: int) -> bytes:
+    """One grey byte per pixel from interleaved B, G, R (, A) bytes; alpha is ignored."""
+    if n_channels == 1:
+        return bytes(data)
+    px = np.frombuffer(data, dtype=np.uint8).reshape(-1, n_channels).astype(np.uint32)
+    grey = (19595 * px[:, 2] + 38470 * px[:, 1] + 7471 * px[:, 0] + 32768) >> 16
+    return grey.astype(np.uint8).tobytes()
+
+
+@pandas_udf(T.BinaryType())
+def grey_bytes(data: pd.Series, n_channels: pd.Series) -> pd.Series:
+    """8-bit grey pixels of decoded images, row-major."""
+    return pd.Series([grey_from_bgr(d, int(c)) for d, c in zip(data, n_channels)])
+
+
+def _bicubic(x: np.ndarray, a: float = -0.5) -> np.ndarray:
+    x = np.abs(x)
+    near = ((a + 2) * x - (a + 3)) * x * x + 1
+    far = (((x - 5) * x + 8) * x - 4) * a
+    return np.where(x < 1, near, np.where(x < 2, far, 0.0))
+
+
+@functools.lru_cache(maxsize=512)
+def bicubic_weights(n_in: int, n_out: int) -> np.ndarray:
+    """(n_out, n_in) resampling matrix: centre-aligned bicubic taps.
+
+    When shrinking, the kernel is widened by the shrink factor; each output
+    row's taps are normalised to sum 1.
+    """
+    scale = n_in / n_out
+    widen = max(scale, 1.0)
+    support = 2.0 * widen
+    w = np.zeros((n_out, n_in))
+    for o in range(n_out):
+        centre = (o + 0.5) * scale
+        lo = max(int(centre - support + 0.5), 0)
+        hi = min(int(centre + support + 0.5), n_in)
+        taps = _bicubic((np.arange(lo, hi) - centre + 0.5) / widen)
+        total = taps.sum()
+        w[o, lo:hi] = taps / total if total != 0 else taps
+    return w
+
+
+def _round8(x: np.ndarray) -> np.ndarray:
+    return np.clip(np.floor(x + 0.5), 0, 255)
+
+
+def resize_bicubic(grey: bytes, height: int, width: int, side: int = SIDE) -> np.ndarray:
+    """side x side ints: the horizontal pass, rounded to 8 bits, then the vertical pass."""
+    img = np.frombuffer(grey, dtype=np.uint8).reshape(height, width).astype(np.float64)
+    if height == side and width == side:
+        return img.astype(np.int32).ravel()
+    rows = _round8(img @ bicubic_weights(width, side).T)
+    out = _round8(bicubic_weights(height, side) @ rows)
+    return out.astype(np.int32).ravel()
+
+
+@pandas_udf(T.ArrayType(T.IntegerType()))
+def resized_pixels(grey: pd.Series, height: pd.Series, width: pd.Series) -> pd.Series:
+    """Grey images resampled to 28x28, as 784 ints 0..255."""
+    return pd.Series([resize_bicubic(g, int(h), int(w)) for g, h, w in zip(grey, height, width)])
