@@ -241,3 +241,63 @@ def cnn_test_accuracy(spark: SparkSession, folder: str) -> DataFrame:
         F.count(F.lit(1)).cast("long").alias("n"),
         F.sum(F.when(F.col("predicted") == F.col("label"), 1).otherwise(0)).cast("long").alias("n_correct"),
     ).select("version", "n", "n_correct", (F.col("n_correct") / F.col("n")).alias("accuracy"))
+
+
+# Reference SQL (DuckDB, tables as views under their names) stating what the
+# scan, the defect counts, replication, batches and the preview return.
+VALID_IMAGES_SQL = """
+WITH img AS (
+    SELECT shard, position, any_value(height) AS height, any_value(width) AS width,
+           any_value(pixels) AS pixels, count(*) AS n_rows
+    FROM digit_images GROUP BY shard, position),
+lab AS (
+    SELECT shard, position, count(*) AS n_rows, count(DISTINCT label) AS n_values, min(label) AS low
+    FROM digit_labels GROUP BY shard, position),
+scan AS (
+    SELECT i.shard, i.position, i.height, i.width, i.pixels, i.n_rows,
+           CAST(octet_length(i.pixels) AS INTEGER) AS n_bytes,
+           CAST(CASE WHEN l.n_values = 1 AND l.low BETWEEN 0 AND 9 THEN l.low END AS INTEGER) AS label,
+           l.shard IS NOT NULL AS has_label
+    FROM img i LEFT JOIN lab l USING (shard, position)),
+valid AS (
+    SELECT shard, position, label, pixels FROM scan
+    WHERE height = 28 AND width = 28 AND n_bytes = 784 AND label IS NOT NULL)
+"""
+
+DIGIT_SCAN_SQL = VALID_IMAGES_SQL + """
+SELECT shard, position, height, width, n_bytes, label,
+       coalesce(height = 28 AND width = 28 AND n_bytes = 784 AND label IS NOT NULL, false) AS valid
+FROM scan
+"""
+
+DIGIT_DEFECT_COUNTS_SQL = VALID_IMAGES_SQL + """
+SELECT 'repeated_image' AS "check", CAST((SELECT count(*) FROM digit_images) - (SELECT count(*) FROM img) AS BIGINT) AS n
+UNION ALL SELECT 'not_28x28', (SELECT count(*) FROM img WHERE height <> 28 OR width <> 28)
+UNION ALL SELECT 'truncated', (SELECT count(*) FROM scan WHERE n_bytes < height * width)
+UNION ALL SELECT 'no_label', (SELECT count(*) FROM scan WHERE NOT has_label)
+UNION ALL SELECT 'label_out_of_range', (SELECT count(*) FROM digit_labels WHERE label < 0 OR label > 9)
+UNION ALL SELECT 'repeated_label', (SELECT count(*) FROM digit_labels) - (SELECT count(*) FROM lab)
+UNION ALL SELECT 'orphan_label', (SELECT count(*) FROM lab l ANTI JOIN img i USING (shard, position))
+UNION ALL SELECT 'valid', (SELECT count(*) FROM valid)
+"""
+
+REPLICATED_ROWS_SQL = VALID_IMAGES_SQL + """
+, copies AS (SELECT greatest(1, CAST(ceil(100000.0 / count(*)) AS INTEGER)) AS k FROM valid)
+SELECT shard, position, CAST(unnest(range(k)) AS INTEGER) AS copy FROM valid, copies
+"""
+
+REPLICATED_BATCH_COUNTS_SQL = VALID_IMAGES_SQL + """
+, rows AS (SELECT count(*) * greatest(1, CAST(ceil(100000.0 / count(*)) AS BIGINT)) AS n_rows FROM valid)
+SELECT CAST(n_rows AS BIGINT) AS n_rows, CAST(ceil(n_rows / 64.0) AS BIGINT) AS n_batches,
+       n_rows % 64 = 0 AS divides
+FROM rows
+"""
+
+ORDERED_BATCHES_SQL = VALID_IMAGES_SQL + """
+SELECT shard, position, CAST((row_number() OVER (ORDER BY shard, position) - 1) // 64 AS INTEGER) AS batch
+FROM valid
+"""
+
+FIRST_FIVE_VALID_SQL = VALID_IMAGES_SQL + """
+SELECT shard, position, label, pixels FROM valid ORDER BY shard, position LIMIT 5
+"""

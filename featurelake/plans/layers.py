@@ -305,3 +305,15 @@ def manifest_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     write_table(checked.where(F.col("reason").isNull()).drop("reason"), f"{root}/clean")
     write_table(checked.where(F.col("reason").isNotNull()), f"{root}/quarantine")
     return checked.select(*ROW_ID, "PassengerId", "reason")
+
+
+# Reference SQL (DuckDB) for the bronze and silver tables.
+BRONZE_ROWS_SQL = """
+SELECT PassengerId, HomePlanet, CryoSleep, Cabin, Destination, Age, VIP, RoomService, FoodCourt,
+       ShoppingMall, Spa, Name, Transported, source_file, line_no, landed_at
+FROM passenger_manifest
+"""
+
+SILVER_ROWS_SQL = BRONZE_ROWS_SQL + """
+WHERE PassengerId IS NOT NULL AND Name IS NOT NULL AND Cabin IS NOT NULL
+"""

@@ -243,3 +243,29 @@ def split_rows(spark: SparkSession, folder: str, seed: int = 0) -> DataFrame:
 def random_split(spark: SparkSession, folder: str) -> DataFrame:
     """Training or test side of each manifest row, reproducible for seed 0."""
     return split_rows(spark, folder, seed=0)
+
+
+# Reference SQL (DuckDB) for the row-wise cleaning steps.
+FILLED_CATEGORIES_SQL = """
+SELECT source_file, line_no, coalesce(HomePlanet, 'Unknown') AS HomePlanet,
+       coalesce(Destination, 'Unknown') AS Destination
+FROM passenger_manifest
+"""
+
+TRANSPORTED_LABEL_SQL = """
+SELECT source_file, line_no, CASE WHEN lower(trim(Transported)) = 'true' THEN 1 ELSE 0 END AS label
+FROM passenger_manifest
+"""
+
+FLAG_CATEGORIES_SQL = """
+SELECT source_file, line_no,
+       CASE lower(trim(CryoSleep)) WHEN 'true' THEN 'True' WHEN 'false' THEN 'False' ELSE 'Unknown' END AS CryoSleep,
+       CASE lower(trim(VIP)) WHEN 'true' THEN 'True' WHEN 'false' THEN 'False' ELSE 'Unknown' END AS VIP
+FROM passenger_manifest
+"""
+
+CABIN_PARTS_SQL = """
+SELECT source_file, line_no, string_split(Cabin, '/')[1] AS Cabin_1,
+       string_split(Cabin, '/')[2] AS Cabin_2, string_split(Cabin, '/')[3] AS Cabin_3
+FROM passenger_manifest
+"""

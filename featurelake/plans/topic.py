@@ -83,3 +83,58 @@ def upload_prediction_audit(spark: SparkSession, folder: str) -> DataFrame:
 def prediction_log(spark: SparkSession, folder: str) -> DataFrame:
     """The decoded prediction log of the whole topic, as a batch read."""
     return decoded_log(spark, folder).select(*LOG_COLUMNS)
+
+
+# Reference SQL (DuckDB): the decoded prediction log, one row per distinct
+# record, with the status rules written out on the JSON text.
+DECODED_LOG_SQL = """
+WITH rec AS (SELECT DISTINCT * FROM prediction_topic),
+txt AS (SELECT *, try(decode(value)) AS raw FROM rec),
+valid AS (SELECT *, CASE WHEN json_valid(raw) THEN raw END AS t FROM txt),
+typed AS (SELECT *, coalesce(json_type(t) = 'OBJECT', false) AS is_obj FROM valid),
+st AS (
+    SELECT *,
+        CASE WHEN value IS NULL OR octet_length(value) = 0 THEN 'empty'
+             WHEN is_obj AND json_type(t, '$.upload_id') IN ('BIGINT', 'UBIGINT')
+                  AND json_type(t, '$.label') IN ('BIGINT', 'UBIGINT')
+                  AND CAST(json_extract(t, '$.label') AS BIGINT) BETWEEN 0 AND 9 THEN 'ok'
+             ELSE 'corrupt' END AS status
+    FROM typed),
+log AS (
+    SELECT partition, "offset", try(decode(key)) AS device, status,
+        CASE WHEN status = 'ok' THEN CAST(json_extract(t, '$.upload_id') AS BIGINT) END AS upload_id,
+        CASE WHEN status = 'ok' THEN CAST(json_extract(t, '$.label') AS INTEGER) END AS label,
+        CASE WHEN status = 'ok' AND json_type(t, '$.model_version') IN ('BIGINT', 'UBIGINT')
+             THEN CAST(json_extract(t, '$.model_version') AS INTEGER) END AS model_version,
+        CASE WHEN status = 'ok' AND json_type(t, '$.file_name') = 'VARCHAR'
+             THEN json_extract_string(t, '$.file_name') END AS file_name,
+        "timestamp"
+    FROM st)
+"""
+
+PREDICTION_LOG_SQL = DECODED_LOG_SQL + """
+SELECT partition, "offset", device, status, upload_id, label, model_version, file_name FROM log
+"""
+
+PAYLOAD_STATUS_COUNTS_SQL = DECODED_LOG_SQL + """
+SELECT partition, status, count(*) AS n, count(*) FILTER (WHERE device IS NULL) AS n_unkeyed,
+       min("offset") AS first_offset, max("offset") AS last_offset
+FROM log GROUP BY partition, status
+"""
+
+LATEST_LABEL_PER_UPLOAD_SQL = DECODED_LOG_SQL + """
+SELECT upload_id, model_version,
+       first(label ORDER BY "timestamp" DESC, partition DESC, "offset" DESC) AS label,
+       count(*) AS n_messages, count(DISTINCT label) AS n_labels, max("timestamp") AS last_timestamp
+FROM log WHERE status = 'ok' GROUP BY upload_id, model_version
+"""
+
+HOURLY_LABEL_COUNTS_SQL = DECODED_LOG_SQL + """
+SELECT time_bucket(INTERVAL '1 hour', "timestamp") AS window_start, model_version, label,
+       count(*) AS n, count(DISTINCT upload_id) AS n_uploads
+FROM log WHERE status = 'ok' GROUP BY ALL
+"""
+
+RAW_TOPIC_SQL = """
+SELECT DISTINCT key, value, topic, partition, "offset", "timestamp", "timestampType" FROM prediction_topic
+"""

@@ -88,3 +88,11 @@ def upload_batch_score(spark: SparkSession, folder: str) -> DataFrame:
     weights = scoring.load_weights(read_table(spark, folder, "cnn_weights"), SCORING_VERSION)
     kept, _ = split_decoded(read_table(spark, folder, "image_uploads"))
     return score(spark, kept, weights)
+
+
+# Reference SQL (DuckDB): uploads whose image decoded.
+DECODED_UPLOADS_SQL = """
+SELECT upload_id, file_name, image.height AS height, image.width AS width, image.nChannels AS n_channels
+FROM image_uploads
+WHERE image.height >= 1 AND octet_length(image.data) = image.height * image.width * image.nChannels
+"""

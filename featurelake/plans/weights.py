@@ -120,3 +120,24 @@ def weights_store(spark: SparkSession, folder: str) -> DataFrame:
     return store.load(version).select(
         "name", "version", F.col("shape").cast(T.ArrayType(T.IntegerType())), F.size("values").alias("n_values")
     )
+
+
+# Reference SQL (DuckDB): per stored version, whether it holds exactly the
+# network's eight tensors with the right shapes, value counts and no NULL/NaN.
+WEIGHTS_CHECK_SQL = """
+WITH expected(name, shape, n_values) AS (VALUES
+    ('conv1.weight', [32, 1, 3, 3], 288), ('conv1.bias', [32], 32),
+    ('conv2.weight', [64, 32, 3, 3], 18432), ('conv2.bias', [64], 64),
+    ('fc1.weight', [128, 3136], 401408), ('fc1.bias', [128], 128),
+    ('fc2.weight', [10, 128], 1280), ('fc2.bias', [10], 10)),
+w AS (
+    SELECT version, name, shape, len("values") AS nv,
+           coalesce(list_bool_or(list_transform("values", lambda x: x IS NULL OR isnan(x))), false) AS bad
+    FROM cnn_weights)
+SELECT CAST(version AS INTEGER) AS version, CAST(count(*) AS INTEGER) AS n_tensors,
+       CAST(sum(nv) AS BIGINT) AS n_params,
+       count(*) = 8 AND count(DISTINCT w.name) = 8
+       AND bool_and(e.name IS NOT NULL AND w.shape = e.shape AND w.nv = e.n_values AND NOT w.bad) AS ok
+FROM w LEFT JOIN expected e USING (name)
+GROUP BY version
+"""
