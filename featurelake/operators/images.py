@@ -23,6 +23,8 @@ from pyspark.sql.functions import pandas_udf
 from featurelake.operators.sampling import keyed_uniform
 
 SIDE = 28
+# Images per NumPy call when augmenting a batch.
+AUGMENT_CHUNK = 512
 
 
 @pandas_udf(T.ArrayType(T.IntegerType()))
@@ -117,6 +119,42 @@ def crop_box(
     return F.coalesce(first, whole)
 
 
+def crop_uniforms(seed: int, keys: list[str | Column], tries: int = 10) -> Column:
+    """4 * tries keyed uniform draws per row (area, ratio, top, left per try), one hash each."""
+    cols = [F.col(k) if isinstance(k, str) else k for k in keys]
+
+    def draw(i: Column) -> Column:
+        h = F.xxhash64(F.lit(f"{seed}:crop_draw"), i, *cols)
+        return F.shiftrightunsigned(h, 11).cast("double") / F.lit(float(2**53))
+
+    return F.transform(F.sequence(F.lit(0), F.lit(4 * tries - 1)), draw)
+
+
+def boxes_from_uniforms(
+    u: np.ndarray, scale=(0.9, 1.1), ratio=(3 / 4, 4 / 3), side: int = SIDE
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(top, left, box_h, box_w) per row of draws: the first try that fits, else the whole image."""
+    n, k = u.shape
+    tries = k // 4
+    d = u.reshape(n, tries, 4)
+    area = side * side
+    share = scale[0] + d[..., 0] * (scale[1] - scale[0])
+    r = np.exp(np.log(ratio[0]) + d[..., 1] * (np.log(ratio[1]) - np.log(ratio[0])))
+    w = np.floor(np.sqrt(share * area * r) + 0.5).astype(int)
+    h = np.floor(np.sqrt(share * area / r) + 0.5).astype(int)
+    fits = (w > 0) & (w <= side) & (h > 0) & (h <= side)
+    top = np.floor(d[..., 2] * (side - h + 1)).astype(int)
+    left = np.floor(d[..., 3] * (side - w + 1)).astype(int)
+    first = np.argmax(fits, axis=1)
+    rows = np.arange(n)
+    any_fit = fits[rows, first]
+
+    def pick(a: np.ndarray, whole: int) -> np.ndarray:
+        return np.where(any_fit, a[rows, first], whole)
+
+    return pick(top, 0), pick(left, 0), pick(h, side), pick(w, side)
+
+
 def bilinear_crop(img: np.ndarray, top: int, left: int, h: int, w: int, out: int = SIDE) -> np.ndarray:
     """Resample the box of a 2-D image to out x out with bilinear weights (pixel centres)."""
     box = img[top : top + h, left : left + w].astype(np.float64)
@@ -146,18 +184,123 @@ def resized_crop_pixels(pixels: pd.Series, box: pd.DataFrame) -> pd.Series:
     return pd.Series(out)
 
 
+def rotate_array(img: np.ndarray, angle_deg: float, side: int = SIDE) -> np.ndarray:
+    """NumPy form of ``rotated`` for one side x side image."""
+    c = (side - 1) / 2.0
+    t = math.radians(angle_deg)
+    ys, xs = np.mgrid[0:side, 0:side]
+    x, y = xs - c, ys - c
+    sx = np.floor(c + x * math.cos(t) - y * math.sin(t) + 0.5).astype(int)
+    sy = np.floor(c + x * math.sin(t) + y * math.cos(t) + 0.5).astype(int)
+    inside = (sx >= 0) & (sx < side) & (sy >= 0) & (sy < side)
+    out = np.zeros_like(img)
+    out[inside] = img[sy[inside], sx[inside]]
+    return out
+
+
+def translate_array(img: np.ndarray, dx: int, dy: int, side: int = SIDE) -> np.ndarray:
+    """NumPy form of ``translated`` for one side x side image."""
+    out = np.zeros_like(img)
+    ys = slice(max(dy, 0), side + min(dy, 0))
+    xs = slice(max(dx, 0), side + min(dx, 0))
+    out[ys, xs] = img[max(-dy, 0) : side - max(dy, 0), max(-dx, 0) : side - max(dx, 0)]
+    return out
+
+
+def rotate_batch(imgs: np.ndarray, angles: np.ndarray) -> np.ndarray:
+    """``rotate_array`` over a stack (n, side, side), one angle per image."""
+    n, side, _ = imgs.shape
+    c = (side - 1) / 2.0
+    t = np.radians(angles.astype(np.float64))[:, None, None]
+    ys, xs = np.mgrid[0:side, 0:side]
+    x, y = xs - c, ys - c
+    sx = np.floor(c + x * np.cos(t) - y * np.sin(t) + 0.5).astype(int)
+    sy = np.floor(c + x * np.sin(t) + y * np.cos(t) + 0.5).astype(int)
+    return _gather(imgs, sy, sx)
+
+
+def translate_batch(imgs: np.ndarray, dx: np.ndarray, dy: np.ndarray) -> np.ndarray:
+    """``translate_array`` over a stack, one shift per image."""
+    n, side, _ = imgs.shape
+    ys, xs = np.mgrid[0:side, 0:side]
+    sx = xs[None] - dx.astype(int)[:, None, None]
+    sy = ys[None] - dy.astype(int)[:, None, None]
+    return _gather(imgs, sy, sx)
+
+
+def _gather(imgs: np.ndarray, sy: np.ndarray, sx: np.ndarray) -> np.ndarray:
+    """imgs[i, sy, sx] where the position lies inside the image, else 0."""
+    n, side, _ = imgs.shape
+    inside = (sx >= 0) & (sx < side) & (sy >= 0) & (sy < side)
+    picked = imgs[np.arange(n)[:, None, None], np.clip(sy, 0, side - 1), np.clip(sx, 0, side - 1)]
+    return np.where(inside, picked, 0)
+
+
+def crop_batch(imgs: np.ndarray, top, left, box_h, box_w, out: int = SIDE) -> np.ndarray:
+    """``bilinear_crop`` over a stack, one box per image."""
+    n = imgs.shape[0]
+
+    def axis(size, start):
+        size = size.astype(np.float64)[:, None]
+        pos = (np.arange(out) + 0.5)[None] * (size / out) - 0.5
+        pos = np.minimum(np.maximum(pos, 0), size - 1)
+        i0 = np.floor(pos).astype(int)
+        i1 = np.minimum(i0 + 1, size.astype(int) - 1)
+        return i0 + start.astype(int)[:, None], i1 + start.astype(int)[:, None], pos - i0
+
+    y0, y1, fy = axis(box_h, top)
+    x0, x1, fx = axis(box_w, left)
+    idx = np.arange(n)[:, None, None]
+    src = imgs.astype(np.float64)
+
+    def g(yy, xx):
+        return src[idx, yy[:, :, None], xx[:, None, :]]
+
+    wx = fx[:, None, :]
+    upper = g(y0, x0) * (1 - wx) + g(y0, x1) * wx
+    lower = g(y1, x0) * (1 - wx) + g(y1, x1) * wx
+    res = upper * (1 - fy)[:, :, None] + lower * fy[:, :, None]
+    return np.clip(np.floor(res + 0.5), 0, 255).astype(np.int32)
+
+
+@pandas_udf(T.ArrayType(T.FloatType()))
+def augmented_values(
+    pixels: pd.Series, angle: pd.Series, dx: pd.Series, dy: pd.Series, crop_draws: pd.Series
+) -> pd.Series:
+    """Rotate, shift, crop-resize and normalise a whole Arrow batch of images at once."""
+    if len(pixels) == 0:
+        return pd.Series([], dtype=object)
+    stack = np.frombuffer(b"".join(pixels), dtype=np.uint8).reshape(-1, SIDE, SIDE).astype(np.int32)
+    angles, shift_x, shift_y = angle.to_numpy(), dx.to_numpy(), dy.to_numpy()
+    draws = np.stack(crop_draws.to_numpy())
+    out = []
+    # Chunks keep the (n, 28, 28) index arrays small enough to stay in cache.
+    for lo in range(0, len(stack), AUGMENT_CHUNK):
+        part = slice(lo, lo + AUGMENT_CHUNK)
+        imgs = translate_batch(rotate_batch(stack[part], angles[part]), shift_x[part], shift_y[part])
+        imgs = crop_batch(imgs, *boxes_from_uniforms(draws[part]))
+        out.extend(((imgs.reshape(len(imgs), -1) / 255.0 - 0.5) / 0.5).astype(np.float32))
+    return pd.Series(out)
+
+
 def augmented(df: DataFrame, seed: int, keys: list[str], pixels: str = "pixels") -> DataFrame:
     """Rotation, then shift, then resized crop, then normalisation into ``values``.
 
-    Every draw is keyed on ``keys``; include a copy number and an epoch in
-    them to draw afresh per copy and epoch.
+    ``pixels`` holds the 784 stored bytes.  The draws are keyed columns on
+    ``keys`` (include a copy number and an epoch to draw afresh per copy and
+    epoch); the pixel work runs once per image on Arrow batches, since
+    chaining the array expressions would recompute each step per pixel.
     """
     dx, dy = shift_draws(seed, keys)
-    staged = df.withColumn("_aug", rotated(pixels, rotation_angle(seed, keys)))
-    staged = staged.withColumn("_aug", translated("_aug", dx, dy))
-    staged = staged.withColumn("_box", crop_box(seed, keys))
-    staged = staged.withColumn("_aug", resized_crop_pixels("_aug", "_box"))
-    return staged.withColumn("values", normalized("_aug")).drop("_aug", "_box")
+    staged = df.select(
+        "*",
+        rotation_angle(seed, keys).alias("_angle"),
+        dx.alias("_dx"),
+        dy.alias("_dy"),
+        crop_uniforms(seed, keys).alias("_crop"),
+    )
+    values = augmented_values(pixels, "_angle", "_dx", "_dy", "_crop")
+    return staged.withColumn("values", values).drop("_angle", "_dx", "_dy", "_crop")
 
 
 def grey_from_bgr(data: bytes, n_channels: int) -> bytes:

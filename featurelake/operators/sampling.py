@@ -68,13 +68,28 @@ def exact_split(
     return ranked.withColumn(col, F.col("rank") <= F.lit(n_train)).drop("_u", "_t", "rank")
 
 
-def replicate(df: DataFrame, target: int = 100_000, col: str = "copy") -> tuple[DataFrame, int]:
-    """Whole copies of ``df`` until it has at least ``target`` rows; returns (rows, copies)."""
+# Replicated rows per partition when copies multiply a small table.
+ROWS_PER_COPY_PARTITION = 10_000
+
+
+def replicate(
+    df: DataFrame, target: int = 100_000, col: str = "copy", keys: list[str] | None = None
+) -> tuple[DataFrame, int]:
+    """Whole copies of ``df`` until it has at least ``target`` rows; returns (rows, copies).
+
+    Copies are made where the rows are (a narrow explode).  When that
+    multiplies a small table, the copies are spread by a hash of
+    (keys, copy) so the work on them is not left to the few tasks that held
+    the original rows.
+    """
     n = df.count()
     if n == 0:
         raise ValueError("cannot replicate an empty table")
     copies = max(1, math.ceil(target / n))
     out = df.withColumn(col, F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
+    if copies > 1:
+        parts = max(df.sparkSession.sparkContext.defaultParallelism, math.ceil(n * copies / ROWS_PER_COPY_PARTITION))
+        out = out.repartition(parts, *(keys or df.columns[:1]), col)
     return out, copies
 
 

@@ -161,7 +161,7 @@ def image_resized_crop(spark: SparkSession, folder: str, seed: int = SEED) -> Da
 
 def replicated(spark: SparkSession, folder: str, target: int = REPLICATE_TARGET) -> tuple[DataFrame, int]:
     """Valid images repeated in whole copies up to ``target`` rows, with a copy number."""
-    return sampling.replicate(valid_images(spark, folder), target)
+    return sampling.replicate(valid_images(spark, folder), target, keys=KEY)
 
 
 def replicate_to(spark: SparkSession, folder: str) -> DataFrame:
@@ -173,8 +173,7 @@ def image_augment(spark: SparkSession, folder: str, epoch: int = 0, seed: int =
     """Replicated training images, each copy augmented afresh for the epoch."""
     ship_package(spark)
     rows, _ = replicated(spark, folder)
-    rows = with_int_pixels(rows.withColumn("epoch", F.lit(epoch)))
-    out = img.augmented(rows, seed, [*KEY, "copy", "epoch"])
+    out = img.augmented(rows.withColumn("epoch", F.lit(epoch)), seed, [*KEY, "copy", "epoch"])
     return out.select(*KEY, "copy", "epoch", "label", "values")
 
 

@@ -130,3 +130,42 @@ def test_bicubic_resize_matches_direct_and_keeps_28x28():
     assert np.array_equal(img.resize_bicubic(a.tobytes(), 28, 28), a.ravel())
     flat = np.full((50, 70), 123, dtype=np.uint8)
     assert set(img.resize_bicubic(flat.tobytes(), 50, 70).tolist()) == {123}
+
+
+def test_numpy_and_column_forms_of_rotation_and_shift_agree(spark):
+    rng = np.random.default_rng(6)
+    a = rng.integers(0, 256, size=(28, 28))
+    df = _frame(spark, [a])
+    for angle in (3.3, -9.1):
+        col = np.array(df.select(img.rotated("pixels", F.lit(angle)).alias("p")).first()["p"]).reshape(28, 28)
+        assert np.array_equal(col, img.rotate_array(a, angle))
+    for dx, dy in ((2, -3), (-1, 0)):
+        col = np.array(df.select(img.translated("pixels", F.lit(dx), F.lit(dy)).alias("p")).first()["p"]).reshape(28, 28)
+        assert np.array_equal(col, img.translate_array(a, dx, dy))
+
+
+def test_batched_augmentation_steps_equal_single_image_steps():
+    rng = np.random.default_rng(8)
+    imgs = rng.integers(0, 256, size=(6, 28, 28))
+    angles = rng.uniform(-10, 10, 6)
+    dx = rng.integers(-3, 4, 6)
+    dy = rng.integers(-3, 4, 6)
+    tops, lefts = rng.integers(0, 3, 6), rng.integers(0, 3, 6)
+    hs, ws = rng.integers(25, 27, 6), rng.integers(25, 27, 6)
+    rot = img.rotate_batch(imgs, angles)
+    sh = img.translate_batch(imgs, dx, dy)
+    cr = img.crop_batch(imgs, tops, lefts, hs, ws)
+    for i in range(6):
+        assert np.array_equal(rot[i], img.rotate_array(imgs[i], angles[i]))
+        assert np.array_equal(sh[i], img.translate_array(imgs[i], dx[i], dy[i]))
+        assert np.array_equal(cr[i], img.bilinear_crop(imgs[i], tops[i], lefts[i], hs[i], ws[i]))
+
+
+def test_crop_boxes_from_draws_fit_and_fall_back_to_whole_image():
+    rng = np.random.default_rng(9)
+    top, left, h, w = img.boxes_from_uniforms(rng.random((500, 40)))
+    assert ((top >= 0) & (top + h <= 28) & (left >= 0) & (left + w <= 28)).all()
+    assert (h * w >= 0.9 * 784 - 60).all()
+    # Draws whose every try is too large: area share 1.1 at the widest ratio.
+    never = np.tile([1.0, 1.0, 0.5, 0.5], 10)[None]
+    assert [int(v[0]) for v in img.boxes_from_uniforms(never)] == [0, 0, 28, 28]
