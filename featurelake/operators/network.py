@@ -87,21 +87,26 @@ def softmax_loss(logits: np.ndarray, labels: np.ndarray):
 
 
 def _unpool(grad: np.ndarray, r: np.ndarray, pooled: np.ndarray) -> np.ndarray:
-    """Route pooled gradients to the maximum of each 2x2 window (first on ties)."""
+    """Route pooled gradients to the maximum of each 2x2 window (first on ties, row by row)."""
     n, c, h2, _, w2, _ = r.shape
-    win = r.transpose(0, 1, 2, 4, 3, 5).reshape(n, c, h2, w2, 4)
-    first = win.argmax(axis=-1)
-    mask = np.zeros_like(win)
-    np.put_along_axis(mask, first[..., None], 1.0, axis=-1)
-    g = mask * grad[..., None]
-    return g.reshape(n, c, h2, w2, 2, 2).transpose(0, 1, 2, 4, 3, 5).reshape(n, c, h2 * 2, w2 * 2)
+    mask = np.zeros(r.shape, dtype=grad.dtype)
+    free = np.ones(pooled.shape, dtype=bool)
+    for dy, dx in ((0, 0), (0, 1), (1, 0), (1, 1)):
+        hit = free & (r[:, :, :, dy, :, dx] == pooled)
+        mask[:, :, :, dy, :, dx] = hit
+        free &= ~hit
+    mask *= grad[:, :, :, None, :, None]
+    return mask.reshape(n, c, h2 * 2, w2 * 2)
 
 
 def _conv_back(grad_out: np.ndarray, cols: np.ndarray, weight: np.ndarray, x_shape):
+    """Gradients of weight and bias, and of the input unless ``x_shape`` is None."""
     n, co, h, w = grad_out.shape
     g = grad_out.transpose(0, 2, 3, 1).reshape(-1, co)
     dw = (g.T @ cols.reshape(-1, cols.shape[-1])).reshape(weight.shape)
     db = g.sum(axis=0)
+    if x_shape is None:
+        return dw, db, None
     dcols = (g @ weight.reshape(co, -1)).reshape(n, h, w, x_shape[1], 3, 3)
     dxp = np.zeros((n, x_shape[1], h + 2, w + 2), dtype=grad_out.dtype)
     for ky in range(3):
@@ -124,7 +129,7 @@ def gradients(weights: dict[str, np.ndarray], images: np.ndarray, labels: np.nda
     da2 = _unpool(dp2, k["r2"], k["p2"]) * (k["z2"] > 0)
     g["conv2.weight"], g["conv2.bias"], dp1 = _conv_back(da2, k["c2"], weights["conv2.weight"], k["p1"].shape)
     da1 = _unpool(dp1, k["r1"], k["p1"]) * (k["z1"] > 0)
-    g["conv1.weight"], g["conv1.bias"], _ = _conv_back(da1, k["c1"], weights["conv1.weight"], k["x0"].shape)
+    g["conv1.weight"], g["conv1.bias"], _ = _conv_back(da1, k["c1"], weights["conv1.weight"], None)
     return loss, {n: v.astype(np.float32) for n, v in g.items()}
 
 

@@ -84,7 +84,7 @@ def _shard_trainer(shared, step: int):
                                                              "t": step})
                     state = {"shard": int(shard), "weights": weights, "adam": adam, "rows": 0, "batches": 0,
                              "loss": float("nan"), "pending_x": [], "pending_y": []}
-                xs = [np.asarray(v, dtype=np.float32).reshape(28, 28) for v in part["values"]]
+                xs = list(np.stack(part["values"].to_numpy()).astype(np.float32).reshape(-1, 28, 28))
                 ys = part["label"].to_list()
                 state["pending_x"].extend(xs)
                 state["pending_y"].extend(ys)
@@ -124,19 +124,27 @@ def _average(results: DataFrame) -> tuple[dict, dict, dict, float]:
 
 
 def train_network(spark: SparkSession, rows: DataFrame, keys: list[str], seed: int = SEED, rounds: int = ROUNDS):
-    """Train from fresh weights on ``rows`` (keys, label, values); returns (weights, n_batches, last loss)."""
+    """Train from fresh weights on ``rows`` (keys, label, values).
+
+    Returns (weights, number of batches, last loss, number of rows).
+    """
     ship_package(spark)
     ensure_checkpoint_dir(spark)
-    n_rows = rows.count()
-    # At least one shard per core, and no shard above ROWS_PER_SHARD rows a round.
-    n_shards = max(spark.sparkContext.defaultParallelism, math.ceil(n_rows / (ROWS_PER_SHARD * rounds)))
     order = sampling.keyed_uniform(seed, "batch_order", *keys)
-    staged = rows.select(
+    # The rows are written once, split by round, in the run's shared folder, so the
+    # work that produced them (augmentation) runs once and each round reads one part.
+    staged_path = f"{run_folder(spark, 'training')}/staged"
+    rows.select(
         "label", "values",
         F.least(F.floor(order * rounds), F.lit(rounds - 1)).cast("int").alias("round"),
-        F.least(F.floor(sampling.keyed_uniform(seed, "shard", *keys) * n_shards), F.lit(n_shards - 1)).cast("int").alias("shard"),
+        sampling.keyed_uniform(seed, "shard", *keys).alias("shard_draw"),
         order.alias("order"),
-    )
+    ).write.partitionBy("round").parquet(staged_path)
+    staged = spark.read.parquet(staged_path)
+    n_rows = staged.count()
+    # At least one shard per core, and no shard above ROWS_PER_SHARD rows a round.
+    n_shards = max(spark.sparkContext.defaultParallelism, math.ceil(n_rows / (ROWS_PER_SHARD * rounds)))
+    shard = F.least(F.floor(F.col("shard_draw") * n_shards), F.lit(n_shards - 1)).cast("int").alias("shard")
     weights = network.initial_weights(seed)
     m = {k: np.zeros_like(v) for k, v in weights.items()}
     v = {k: np.zeros_like(w) for k, w in weights.items()}
@@ -144,14 +152,19 @@ def train_network(spark: SparkSession, rows: DataFrame, keys: list[str], seed: i
     steps = 0
     for r in range(rounds):
         shared = spark.sparkContext.broadcast({"weights": weights, "m": m, "v": v})
-        part = staged.where(F.col("round") == r).repartition(n_shards, "shard").sortWithinPartitions("shard", "order")
+        part = (
+            staged.where(F.col("round") == r)
+            .select(shard, "label", "values", "order")
+            .repartition(n_shards, "shard")
+            .sortWithinPartitions("shard", "order")
+        )
         results = part.select("shard", "label", "values").mapInPandas(_shard_trainer(shared, steps), SHARD_RESULT)
         # Cut lineage in the shared folder: averaging reads the shard results twice.
         results = results.checkpoint(eager=True)
         weights, m, v, loss = _average(results)
         steps += math.ceil(n_rows / rounds / n_shards / BATCH)
         shared.unpersist()
-    return weights, math.ceil(n_rows / BATCH), loss
+    return weights, math.ceil(n_rows / BATCH), loss, n_rows
 
 
 def training_sets(spark: SparkSession, folder: str, seed: int = SEED):
@@ -179,7 +192,7 @@ def store_weights(spark: SparkSession, folder: str, trained: dict, root: str) ->
 def cnn_train(spark: SparkSession, folder: str) -> DataFrame:
     """One epoch of training; stores the weights as a new version and reports the epoch."""
     train_rows, _, _ = training_sets(spark, folder)
-    trained, n_batches, loss = train_network(spark, train_rows, [*digits.KEY, "copy"])
+    trained, n_batches, loss, _ = train_network(spark, train_rows, [*digits.KEY, "copy"])
     store_weights(spark, folder, trained, run_folder(spark, "cnn_train"))
     return spark.createDataFrame([(0, n_batches, loss)], "epoch int, n_batches bigint, last_batch_loss double")
 
@@ -187,7 +200,7 @@ def cnn_train(spark: SparkSession, folder: str) -> DataFrame:
 def image_training_job(spark: SparkSession, folder: str) -> DataFrame:
     """Split, replicate, augment, train one epoch, store the weights, score the held-out images."""
     train_rows, test_rows, copies = training_sets(spark, folder)
-    trained, _, loss = train_network(spark, train_rows, [*digits.KEY, "copy"])
+    trained, _, loss, n_train_rows = train_network(spark, train_rows, [*digits.KEY, "copy"])
     store, version = store_weights(spark, folder, trained, run_folder(spark, "image_training"))
     reloaded = scoring.load_weights(store.load(version), version)
     scored = test_rows.select("label", scoring.argmax(scoring.logits_column(spark, reloaded, "values")).alias("predicted"))
@@ -195,7 +208,6 @@ def image_training_job(spark: SparkSession, folder: str) -> DataFrame:
         F.count(F.lit(1)).alias("n_test"),
         F.avg((F.col("predicted") == F.col("label")).cast("double")).alias("test_accuracy"),
     ).first()
-    n_train_rows = train_rows.count()
     return spark.createDataFrame(
         [(n_train_rows // copies, acc["n_test"], n_train_rows, loss, acc["test_accuracy"], version)],
         "n_train_source bigint, n_test bigint, n_train_rows bigint, last_batch_loss double, "

@@ -22,7 +22,7 @@ def test_sharded_adam_learns_two_made_up_classes(spark):
             img[:, 14:] += 1.5
         rows.append((i, label, img.astype(np.float32).ravel().tolist()))
     df = spark.createDataFrame(rows, "id int, label int, values array<float>")
-    weights, n_batches, loss = training.train_network(spark, df, ["id"], rounds=2)
+    weights, n_batches, loss, _ = training.train_network(spark, df, ["id"], rounds=2)
     assert n_batches == 8
     assert np.isfinite(loss) and loss >= 0
     assert {k: v.shape for k, v in weights.items()} == network.TENSOR_SHAPES
