@@ -93,6 +93,21 @@ def replicate(
     return out, copies
 
 
+# Rows per partition ahead of per-row work that is heavy for its size (network scoring).
+ROWS_PER_COMPUTE_PARTITION = 2_000
+
+
+def spread(df: DataFrame, n_rows: int, keys: list[str], rows_per_partition: int = ROWS_PER_COMPUTE_PARTITION) -> DataFrame:
+    """Hash-partition ``df`` by ``keys`` into enough partitions for heavy per-row work.
+
+    ``n_rows`` is an upper bound of the rows (a count of the scanned table).
+    Small inputs still get one partition per core, so an input that fits in a
+    few megabytes is not left to the one task the shuffle merged it into.
+    """
+    parts = max(df.sparkSession.sparkContext.defaultParallelism, math.ceil(n_rows / rows_per_partition))
+    return df.repartition(parts, *keys)
+
+
 def ordered_batches(
     df: DataFrame, order: list[str], group: str, within: str, size: int = 64, col: str = "batch"
 ) -> DataFrame:

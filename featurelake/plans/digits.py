@@ -206,6 +206,9 @@ def normalized_valid(spark: SparkSession, folder: str) -> DataFrame:
     """Valid images with their label and 784 normalised floats in ``values``."""
     ship_package(spark)
     v = with_int_pixels(valid_images(spark, folder))
+    # Scoring costs far more than reading a row: spread the images over the cores.
+    n_images = read_table(spark, folder, "digit_images").count()
+    v = sampling.spread(v, n_images, KEY)
     return v.select(*KEY, "label", img.normalized("pixels").alias("values"))
 
 

@@ -40,3 +40,11 @@ def test_ordered_batches_follow_code_point_order(spark):
     order = sorted(rows, key=lambda r: (r[0], r[1]))
     want = {r: i // 64 for i, r in enumerate(order)}
     assert {(r.shard, r.position): r.batch for r in got} == want
+
+
+def test_spread_keeps_every_row_over_at_least_one_partition_per_core(spark):
+    df = spark.range(50).select((F.col("id") % 3).alias("k"), F.col("id")).coalesce(1)
+    out = sampling.spread(df, 50, ["k", "id"])
+    assert out.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
+    assert sorted(r.id for r in out.collect()) == list(range(50))
+    assert sampling.spread(df, 10_001, ["id"], rows_per_partition=100).rdd.getNumPartitions() >= 101
