@@ -35,6 +35,13 @@ def upload_stream_score(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.upload_scoring_stream(spark, _path(folder, "image_uploads"), weights, run_folder(spark, "upload_scoring"))
 
 
+def stream_upload_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Uploads the scoring stream could not decode: upload_id and file_name, one row per upload."""
+    ship_package(spark)
+    weights = read_table(spark, folder, "cnn_weights")
+    return jobs.upload_quarantine_stream(spark, _path(folder, "image_uploads"), weights, run_folder(spark, "upload_quarantine"))
+
+
 def prediction_publish(spark: SparkSession, folder: str) -> DataFrame:
     ship_package(spark)
     root = run_folder(spark, "prediction_publish")
@@ -50,3 +57,14 @@ def image_stream_job(spark: SparkSession, folder: str) -> DataFrame:
     weights = read_table(spark, folder, "cnn_weights")
     jobs.upload_scoring_stream(spark, _path(folder, "image_uploads"), weights, root, publish=True)
     return jobs.consume_published(spark, root)
+
+
+# Reference SQL (DuckDB, tables as views under their names): the uploads without
+# a decoded image, one row per upload id with its least file name.
+QUARANTINED_UPLOADS_SQL = """
+SELECT upload_id, min(file_name) AS file_name
+FROM image_uploads
+WHERE NOT coalesce(image.height >= 1
+                   AND octet_length(image.data) = image.height * image.width * image.nChannels, false)
+GROUP BY upload_id
+"""

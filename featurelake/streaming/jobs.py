@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from featurelake.operators import scoring
 from featurelake.operators.payloads import LOG_COLUMNS, decode_records
@@ -132,7 +133,8 @@ class ScoreUploads:
     def __call__(self, df: DataFrame, batch_id: int) -> None:
         spark = df.sparkSession
         kept, bad = uploads.split_decoded(df)
-        self.quarantine(bad, batch_id)
+        # One quarantine row per upload id, with its least file name, whichever copy arrived.
+        self.quarantine(bad.groupBy("upload_id").agg(F.min("file_name").alias("file_name")), batch_id)
         scored = uploads.score(spark, kept, self.weights).withColumn("model_version", F.lit(self.version))
         self.scored(scored.select("upload_id", "file_name", "model_version", "label"), batch_id)
         if self.topic is not None:
@@ -168,6 +170,18 @@ def upload_scoring_stream(
     return read_batches(spark, f"{root}/scored").select("upload_id", "file_name", "model_version", "label")
 
 
+def upload_quarantine_stream(
+    spark: SparkSession, source: str, weights_table: DataFrame, root: str, version: int = uploads.SCORING_VERSION
+) -> DataFrame:
+    """Run the upload scoring stream and read back its quarantine: undecodable uploads, once each."""
+    upload_scoring_stream(spark, source, weights_table, root, version)
+    quarantined = read_batches(spark, f"{root}/quarantine")
+    if quarantined is None:
+        schema = spark.read.parquet(source).schema
+        return spark.createDataFrame([], T.StructType([schema["upload_id"], schema["file_name"]]))
+    return quarantined.select("upload_id", "file_name")
+
+
 def published_records(spark: SparkSession, root: str) -> DataFrame:
     """The published topic read back: upload id, key and value as text."""
     topic = read_batches(spark, f"{root}/topic")

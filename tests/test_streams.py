@@ -104,3 +104,40 @@ def test_weights_store_appends_versions_and_loads_by_number(spark):
     assert {r.name: list(r["values"]) for r in store.load(1).collect()} == orig1
     ok = weights.validate(spark, store.load(2)).first()
     assert ok.ok and ok.n_tensors == 8
+
+
+UPLOAD_SCHEMA = (
+    "upload_id bigint, file_name string, device string, uploaded_at timestamp, "
+    "image struct<origin: string, height: int, width: int, nChannels: int, mode: int, data: binary>"
+)
+
+
+def _uploads(rows):
+    """Made-up uploads: (upload_id, file_name, image) with a 2x2 grey image, a short one or none."""
+    good = ("", 2, 2, 1, 0, bytes([0, 64, 128, 255]))
+    short = ("", 2, 2, 1, 0, bytes([1, 2, 3]))
+    kinds = {"good": good, "short": short, "none": None}
+    return [(u, f, "dev-1", T0, kinds[k]) for u, f, k in rows]
+
+
+def test_upload_quarantine_restart_keeps_each_upload_once(spark):
+    landing = tempfile.mkdtemp(prefix="uploads-") + "/files"
+    root = tempfile.mkdtemp(prefix="quarantine-")
+    cnn = spark.read.parquet(f"{folder('sf0.001')}/cnn_weights.parquet")
+    first = [(1, "a.png", "good"), (2, "b.png", "short"), (3, "c.png", "none"), (3, "c2.png", "short")]
+    spark.createDataFrame(_uploads(first), UPLOAD_SCHEMA).coalesce(1).write.parquet(landing)
+    q = jobs.upload_quarantine_stream(spark, landing, cnn, root)
+    assert sorted(map(tuple, q.collect())) == [(2, "b.png"), (3, "c.png")]
+    # A restart sees a repeated bad upload and one new bad upload.
+    later = [(2, "b.png", "short"), (4, "d.png", "none"), (5, "e.png", "good")]
+    spark.createDataFrame(_uploads(later), UPLOAD_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+    q = jobs.upload_quarantine_stream(spark, landing, cnn, root)
+    assert sorted(map(tuple, q.collect())) == [(2, "b.png"), (3, "c.png"), (4, "d.png")]
+
+
+def test_upload_quarantine_is_empty_with_a_schema_when_every_upload_decodes(spark):
+    landing = tempfile.mkdtemp(prefix="uploads-") + "/files"
+    cnn = spark.read.parquet(f"{folder('sf0.001')}/cnn_weights.parquet")
+    spark.createDataFrame(_uploads([(1, "a.png", "good")]), UPLOAD_SCHEMA).write.parquet(landing)
+    q = jobs.upload_quarantine_stream(spark, landing, cnn, tempfile.mkdtemp(prefix="quarantine-"))
+    assert q.columns == ["upload_id", "file_name"] and q.count() == 0
