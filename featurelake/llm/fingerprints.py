@@ -87,7 +87,7 @@ def likeness(left, right):
         out = np.full(len(a), np.nan)
         if both.any():
             x, y = (
-                np.frombuffer(base64.b64decode("".join(c[both])), "<u2").reshape(-1, PERMUTATIONS) for c in (a, b)
+                np.frombuffer(b"".join(map(base64.b64decode, c[both])), "<u2").reshape(-1, PERMUTATIONS) for c in (a, b)
             )
             out[both] = (x == y).mean(axis=1)
         return pd.Series(out).astype(object).where(both, None)
