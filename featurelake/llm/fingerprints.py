@@ -78,21 +78,10 @@ def add_fingerprints(docs: DataFrame, columns: dict[str, str]) -> DataFrame:
     return kept.mapInArrow(fingerprint, schema)
 
 
-def likeness(left, right):
-    """Estimated Jaccard similarity of two fingerprints (0 to 1), null where one is missing."""
-
-    @F.pandas_udf("double")
-    def equal_places(a, b):
-        both = (a.notna() & b.notna()).to_numpy()
-        out = np.full(len(a), np.nan)
-        if both.any():
-            x, y = (
-                np.frombuffer(b"".join(map(base64.b64decode, c[both])), "<u2").reshape(-1, PERMUTATIONS) for c in (a, b)
-            )
-            out[both] = (x == y).mean(axis=1)
-        return pd.Series(out).astype(object).where(both, None)
-
-    return equal_places(left, right)
+def likeness(left: list[str], right: list[str]) -> np.ndarray:
+    """Estimated Jaccard similarity (0 to 1) of fingerprints, pair by pair."""
+    x, y = (np.frombuffer(b"".join(map(base64.b64decode, side)), "<u2").reshape(-1, PERMUTATIONS) for side in (left, right))
+    return (x == y).mean(axis=1)
 
 
 def similar_pairs(docs: DataFrame, similarity: float = SIMILAR, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:

@@ -1,14 +1,17 @@
 """Token ids of whole texts, encoding each distinct piece of text once.
 
-Texts are cut where white space follows another character.  The tokenizers
-used here never join characters across such a place, so the ids of a text are
-the ids of its pieces, one after the other.
+Texts are cut where white space follows another character, and where a stop or
+comma follows a letter.  The tokenizers used here never join characters across
+such a place, so the ids of a text are the ids of its pieces, one after the
+other.
 """
 
 from __future__ import annotations
 
 import hashlib
 import os
+import unicodedata
+from array import array
 
 import numpy as np
 import pyarrow as pa
@@ -40,6 +43,14 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+_LETTER = np.zeros(256, bool)
+_LETTER[[*range(65, 91), *range(97, 123)]] = True
+_STOP = np.zeros(256, bool)
+_STOP[list(b".,;:!?")] = True
+# Byte-level BPE spells a byte as the character of that number if visible, else as the next free one from 256 on.
+_VISIBLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
+_SPELLED = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in _VISIBLE)}
+
 _loaded: dict[str, object] = {}
 
 
@@ -55,7 +66,7 @@ def load_tokenizer(definition: str):
 
 
 def safe_cuts(data: np.ndarray) -> np.ndarray:
-    """Positions of ASCII white space that follows a character which surely is none."""
+    """Positions of ASCII white space after a character that surely is none, and of stops after ASCII letters."""
     if len(data) < 2:
         return np.zeros(0, np.int64)
     space = _SPACE[data]
@@ -65,7 +76,7 @@ def safe_cuts(data: np.ndarray) -> np.ndarray:
     if wide.any():
         two, three = data[np.maximum(at - 2, 0)], data[np.maximum(at - 3, 0)]
         at = at[~(wide & (_WIDE_SPACE[two] | _WIDE_SPACE[three]))]
-    return at
+    return np.concatenate([at, np.flatnonzero(_STOP[data[1:]] & _LETTER[data[:-1]]) + 1])
 
 
 class PieceEncoder:
@@ -74,6 +85,9 @@ class PieceEncoder:
     def __init__(self, definition: str) -> None:
         self.tokenizer = load_tokenizer(definition)
         self.known: dict[str, bytes] = {}
+        ids = lambda text: self.tokenizer.encode(text, add_special_tokens=False).ids
+        # Whether white space leaves no trace and capitals count as small letters, as in word-level vocabularies.
+        self.plain_words = ids(" a B") == ids("a") + ids("b")
 
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All token ids of a column of texts, and where each text's ids begin."""
@@ -89,9 +103,35 @@ class PieceEncoder:
         lengths, _, first, codes = self._pieces(column)
         return np.diff(np.concatenate([[0], np.cumsum(lengths[codes])])[first])
 
+    def _one_word(self, piece: str) -> str | None:
+        """A piece that is one word, spelled as the model's merges expect it; None for any other piece."""
+        word = piece.strip(" \t\n\v\f\r") if self.plain_words else piece.removeprefix(" ")
+        if not word.isalpha():
+            return None
+        if self.plain_words:
+            piece = word.lower()
+            if not word.isascii() and (piece != word or not unicodedata.is_normalized("NFC", word)):
+                return None
+        if piece.isascii():
+            return piece.replace(" ", chr(_SPELLED[32]))
+        return piece.encode().decode("latin-1").translate(_SPELLED)
+
+    def _learn(self, pieces: list[str]) -> None:
+        """Remember the ids of new pieces; single words skip the tokenizer's own splitting."""
+        rest, tokenize = [], self.tokenizer.model.tokenize
+        for piece in pieces:
+            word = self._one_word(piece)
+            if word is None:
+                rest.append(piece)
+            else:
+                self.known[piece] = array("I", [t.id for t in tokenize(word)]).tobytes()
+        for piece, coded in zip(rest, self.tokenizer.encode_batch_fast(rest, add_special_tokens=False)):
+            self.known[piece] = array("I", coded.ids).tobytes()
+
     def _pieces(self, column: pa.Array):
         data, offsets = text_bytes(column)
-        at = np.union1d(safe_cuts(data), offsets)
+        at = np.sort(np.concatenate([safe_cuts(data), offsets]), kind="stable")
+        at = at[np.append(True, at[1:] != at[:-1])]
         if len(at) < 2:
             none = np.zeros(0, np.int64)
             return none, np.zeros(0, np.uint32), np.zeros(len(offsets), np.int64), none
@@ -103,8 +143,7 @@ class PieceEncoder:
         if len(self.known) + len(new) > REMEMBERED:
             self.known.clear()
             new = distinct
-        for piece, coded in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[piece] = np.array(coded.ids, np.uint32).tobytes()
+        self._learn(new)
         found = [self.known[p] for p in distinct]
         lengths = np.fromiter(map(len, found), np.int64, len(found)) // 4
         ids = np.frombuffer(b"".join(found), np.uint32)
