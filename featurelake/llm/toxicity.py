@@ -26,6 +26,8 @@ FACTORS = 4
 SAMPLE = 20_000
 # Terms in fewer sampled texts carry no weight.
 FEWEST_TEXTS = 4
+# Small samples are passed over more often, until so many steps are made.
+FEWEST_STEPS = 1_500
 
 
 class Machine(NamedTuple):
@@ -69,7 +71,8 @@ def fit_machine(
     share = float(np.clip(label.mean(), 1e-6, 1 - 1e-6)) if len(label) else 0.5
     cost = np.where(label == 1, 0.5 / share, 0.5 / (1 - share))
     bias, seen_bias = 0.0, 1e-6
-    for _ in range(epochs):
+    batches = max(1, -(-len(label) // 256))
+    for _ in range(max(epochs, -(-FEWEST_STEPS // batches)) if len(label) else 0):
         order = rng.permutation(len(label))
         for at in range(0, len(order), 256):
             rows = order[at : at + 256]
