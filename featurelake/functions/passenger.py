@@ -23,11 +23,11 @@ GOLD_CATEGORIES = ["HomePlanet", "CryoSleep", "Destination", "VIP"]
 SILVER_REQUIRED = ["PassengerId", "Name", "Cabin"]
 
 # A decimal number: optional sign, digits with an optional point, optional exponent.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # Validation rules of the landed manifest.
-ID_PATTERN = r"^[0-9]{8}_[0-9]{2}$"
-CABIN_PATTERN = r"^[A-GT]/[0-9]+/[PS]$"
-AMOUNT_PATTERN = r"^[0-9]+(\.[0-9]+)?$"
+ID_PATTERN = r"^[0-9]{8}_[0-9]{2}\z"
+CABIN_PATTERN = r"^[A-GT]/[0-9]+/[PS]\z"
+AMOUNT_PATTERN = r"^[0-9]+(\.[0-9]+)?\z"
 
 
 def _col(c: str | Column) -> Column:

@@ -137,7 +137,7 @@ def cross_validate(train: DataFrame, parallelism: int = 4):
         .build()
     )
     evaluator = BinaryClassificationEvaluator(
-        rawPredictionCol="rawPrediction", labelCol="label", metricName="areaUnderROC"
+        rawPredictionCol="rawPrediction", labelCol="label", metricName="areaUnderROC", numBins=0
     )
     folded = assign_folds(train, ROW_ID, N_FOLDS, SPLIT_SEED)
     cv = CrossValidator(

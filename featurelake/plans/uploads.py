@@ -21,7 +21,7 @@ SCORING_VERSION = 1
 
 def decoded(image: str = "image") -> Column:
     """The image reader produced pixels: a height and exactly h * w * channels bytes."""
-    size = F.col(f"{image}.height") * F.col(f"{image}.width") * F.col(f"{image}.nChannels")
+    size = F.col(f"{image}.height").cast("bigint") * F.col(f"{image}.width") * F.col(f"{image}.nChannels")
     return F.coalesce((F.col(f"{image}.height") >= 1) & (F.length(f"{image}.data") == size), F.lit(False))
 
 
