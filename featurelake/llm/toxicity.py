@@ -26,6 +26,9 @@ FACTORS = 4
 SAMPLE = 20_000
 # Terms in fewer sampled texts carry no weight.
 FEWEST_TEXTS = 4
+# Terms count only if the label differs among their texts by so many standard deviations
+# from its overall share; else the many chance terms of a sample outweigh the telling ones.
+LEAST_DEVIATION = 5.0
 # Small samples are passed over more often, until so many steps are made.
 FEWEST_STEPS = 1_500
 
@@ -63,12 +66,14 @@ def fit_machine(
     """Fit by mini-batches with per-weight step sizes (Adagrad); both classes weigh the same in total."""
     rng = np.random.default_rng(seed)
     texts = np.bincount(terms, minlength=TERMS)
-    used = np.flatnonzero(texts >= FEWEST_TEXTS)
+    share = float(np.clip(label.mean(), 1e-6, 1 - 1e-6)) if len(label) else 0.5
+    marked = np.bincount(terms, np.repeat(label, np.diff(first)), TERMS)
+    deviation = np.abs(marked - share * texts) / np.sqrt(np.maximum(texts, 1) * share * (1 - share))
+    used = np.flatnonzero((texts >= FEWEST_TEXTS) & (deviation >= LEAST_DEVIATION))
     slot = np.full(TERMS, -1)
     slot[used] = np.arange(len(used))
     w, v = np.zeros(len(used)), rng.normal(0, 0.01, (len(used), FACTORS))
     seen_w, seen_v = np.full(len(used), 1e-6), np.full((len(used), FACTORS), 1e-6)
-    share = float(np.clip(label.mean(), 1e-6, 1 - 1e-6)) if len(label) else 0.5
     cost = np.where(label == 1, 0.5 / share, 0.5 / (1 - share))
     bias, seen_bias = 0.0, 1e-6
     batches = max(1, -(-len(label) // 256))
