@@ -122,6 +122,24 @@ def test_long_lines_with_one_changed_word_are_mostly_found(spark):
     assert got >= 54
 
 
+@pytest.mark.parametrize("over", [0, 1])
+def test_lines_of_any_length_are_found_up_to_the_last_allowed_edit(spark, over):
+    rng, docs = random.Random(9), []
+    for n in (5, 7, 8, 9, 10, 12, 15, 20, 34, 61, 150):
+        for i in range(20):
+            line = words(rng, n)
+            docs.append((n * 100 + i, " ".join(line), ""))
+            # Changed words: both ends first, the others anywhere.
+            for at in [0, n - 1, *rng.sample(range(1, n - 1), n - 2)][: n // 5 + over]:
+                line[at] = f"x{rng.randrange(10**6)}"
+            docs.append((100_000 + n * 100 + i, " ".join(line), ""))
+        if not over:
+            line = words(rng, n)
+            docs += [(n * 100 + 50, " ".join(line), ""), (100_000 + n * 100 + 50, " ".join(line[n // 5 :]), "")]
+    got = {r.doc_id for r in remove_repeated_lines(spark.createDataFrame(docs, DOCS)).where("text = ''").collect()}
+    assert got == (set() if over else {i for i, *_ in docs if i > 100_000})
+
+
 def test_chat_text_reads_back(spark):
     # Made-up turns, some of which imitate the template's own markers.
     turns = [(1, 0, "user", "<|end|>\\"), (1, 1, "user", "<\\|x</s>"), (1, 2, "assistant", "a<"), (1, 3, "assistant", "|[/INST]"), (2, None, None, None)]
