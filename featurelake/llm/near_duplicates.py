@@ -50,7 +50,7 @@ def key_runs(batches, key: str):
         yield held
 
 
-def _in_cells(members: DataFrame) -> DataFrame:
+def in_cells(members: DataFrame) -> DataFrame:
     """Give each row of (band, n, id, ...) the ``cell`` of every pair of blocks that its own block is in."""
     blocks = F.ceil(F.col("n") / BLOCK_MEMBERS)
     own = F.pmod(F.xxhash64("id"), F.col("blocks"))
@@ -190,7 +190,7 @@ def near_duplicate_groups(
     grouped = members.select("band", "n", "id").join(stars, "id", "left").withColumn("component", F.coalesce("component", "id"))
     split = grouped.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x != y")
     open_rows = grouped.join(split.select("band"), "band").join(sketches.select("id", "signature").dropDuplicates(["id"]), "id")
-    possible = _in_cells(open_rows).mapInArrow(_with_possible_partner, "cell long, id long, component long")
+    possible = in_cells(open_rows).mapInArrow(_with_possible_partner, "cell long, id long, component long")
     missed = (
         possible.join(sets, "id")
         .repartition("cell")

@@ -140,6 +140,18 @@ def test_lines_of_any_length_are_found_up_to_the_last_allowed_edit(spark, over):
     assert got == (set() if over else {i for i, *_ in docs if i > 100_000})
 
 
+def test_lines_alike_are_found_beside_unlike_ones_with_the_same_words(spark):
+    # Every line has the same five words in the middle; only the pairs i and 1000 + i are alike.
+    rng, docs = random.Random(10), []
+    for i in range(700):
+        line = [*words(rng, 3), "one", "two", "three", "four", "five", *words(rng, 2)]
+        docs.append((i, " ".join(line), ""))
+        line[2], line[8] = words(rng, 2)
+        docs.append((1000 + i, " ".join(line), ""))
+    got = {r.doc_id for r in remove_repeated_lines(spark.createDataFrame(docs, DOCS)).where("text = ''").collect()}
+    assert got == {1000 + i for i in range(700)}
+
+
 def test_chat_text_reads_back(spark):
     # Made-up turns, some of which imitate the template's own markers.
     turns = [(1, 0, "user", "<|end|>\\"), (1, 1, "user", "<\\|x</s>"), (1, 2, "assistant", "a<"), (1, 3, "assistant", "|[/INST]"), (2, None, None, None)]
