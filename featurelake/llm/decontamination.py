@@ -90,7 +90,8 @@ def find_contamination(
 
     A window is ``window_words`` words of an item in a row, or all of a shorter
     item's words.  Null texts and texts without words have and match nothing;
-    items without an id are ignored.  Rows that share a document id count as
+    items without an id are ignored, and the texts of items that share an id are
+    all looked for.  Rows that share a document id count as
     one document: hits are joined, n_words is that of the longest.
     """
     spark = docs.sparkSession
@@ -121,9 +122,9 @@ def find_contamination(
     )
     rarest = (
         placed.join(frequency, "shingle", "left")
-        .groupBy("item", "window")
-        .agg(F.min(F.struct(F.coalesce("times", F.lit(0)), "shingle", "place", "words")).alias("key"))
-        .select("item", "key.*")
+        .groupBy("item", "window", "words")
+        .agg(F.min(F.struct(F.coalesce("times", F.lit(0)), "shingle", "place")).alias("key"))
+        .select("item", "words", "key.*")
     )
     spaced = lambda words: F.concat(F.array_join(words, " "), F.lit(" "))
     keys = rarest.select(

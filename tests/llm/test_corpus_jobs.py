@@ -103,6 +103,14 @@ def test_contamination_counts_covered_words(spark):
     assert (got[1], got[2], got[3]) == ((11, ["7"]), (0, []), (2, ["8"])) and got[900] == (0, [])
 
 
+def test_all_texts_of_items_with_one_id_are_found(spark):
+    question, answer = "which made up river runs past the old mill at noon", "it is the long grey one behind the second green hill"
+    items = spark.createDataFrame([(7, question), (7, answer)], "item_id long, text string")
+    docs = spark.createDataFrame([(1, f"so {question} then", ""), (2, f"{answer} too", ""), (3, "neither of them", "")], DOCS)
+    got = {r.doc_id: (r.n_hit, r["items"]) for r in find_contamination(docs, items).collect()}
+    assert got == {1: (11, ["7"]), 2: (11, ["7"]), 3: (0, [])}
+
+
 def test_one_occurrence_of_equal_lines_stays(spark):
     line = "this made up line of boilerplate stands below every single page of the old site and is signed by its owner"
     docs = [(1, f"first text here\n{line}", ""), (2, f"{line.title()}!\nsecond text is different", ""), (3, f"{line}...\nok\nok", ""), *ODD]
