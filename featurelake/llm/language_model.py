@@ -8,8 +8,8 @@ compact trie of its own n-grams and scores its texts with it.  So no task and
 no broadcast holds the whole model, and all of the corpus is counted.
 
 Probabilities of pairs lean on those of words: P(w|u) = (c(uw) + M P(w)) /
-(c(u) + M).  All unseen words share one place in the vocabulary, which gets
-the share of words seen once.
+(c(u) + M).  Unseen words together get the share of words seen once.  Each has
+an equal part of it, by an estimate of how many words were not seen.
 """
 
 from __future__ import annotations
@@ -88,7 +88,7 @@ _ASK = pa.schema(
 )
 _ANSWER = pa.schema(
     [("part", pa.int64()), ("level", pa.int32()), ("range", pa.int32()), ("counts", pa.binary()),
-     ("tokens", pa.int64()), ("distinct", pa.int64()), ("once", pa.int64())]
+     ("tokens", pa.int64()), ("distinct", pa.int64()), ("once", pa.int64()), ("twice", pa.int64())]
 )
 
 
@@ -101,12 +101,24 @@ def _answer(table: pa.Table) -> pa.Table:
     ends = np.cumsum([len(x) for x in asked])
     replies = [_pack_counts(total[where[b - len(x) : b]]) for x, b in zip(asked, ends)]
     rest = [0] * (len(asked) - 1)
-    sums = [[int(x), *rest] for x in (total.sum(), (total > 0).sum(), (total == 1).sum())]
+    sums = [[int(x), *rest] for x in (total.sum(), (total > 0).sum(), (total == 1).sum(), (total == 2).sum())]
     columns = [table.column("part"), table.column("level"), table.column("range"), replies, *sums]
     return pa.table([c if isinstance(c, pa.ChunkedArray) else pa.array(c, t) for c, t in zip(columns, _ANSWER.types)], schema=_ANSWER)
 
 
-def _score(total: int, distinct: int, once: int):
+def unseen_probability(total: int, once: int, twice: int) -> tuple[float, float]:
+    """Probability of all unseen words together, and of each one.
+
+    Their number is estimated from the words seen once and twice (Chao's
+    estimate), but so that none is likelier than a word seen once.
+    """
+    once = max(once, 1)
+    together = once / (total + 1)
+    kinds = max(once * (once - 1) / (2 * (twice + 1)), once * (total + 1) / max(total + 1 - once, 1))
+    return together, together / kinds
+
+
+def _score(total: int, distinct: int, once: int, twice: int):
     """Score the texts of a part with a trie of its own n-grams."""
 
     def score(texts: pa.Table, answers: pa.Table) -> pa.Table:
@@ -117,9 +129,9 @@ def _score(total: int, distinct: int, once: int):
         _, word = np.unique(tokens, return_inverse=True)
         _, place, pair = np.unique(pairs, return_index=True, return_inverse=True)
         seen = counts[0]
-        # Every word of the part has a rank in the trie; unseen ones hold the shared place of the unseen.
-        unseen = max(once, 1) / (total + 1)
-        p_word = np.where(seen > 0, (1 - unseen) * seen / max(total, 1), unseen)
+        # Every word of the part has a rank in the trie, unseen ones too.
+        unseen, each = unseen_probability(total, once, twice)
+        p_word = np.where(seen > 0, (1 - unseen) * seen / max(total, 1), each)
         u, w = word[at[place] - 1], word[at[place]]
         keep = np.flatnonzero(counts[1] > 0)
         keep = keep[np.lexsort((w[keep], u[keep]))]
@@ -161,10 +173,10 @@ def score_corpus(docs: DataFrame, held_out, id_column: str = "doc_id", text_colu
         dealt.groupBy("part")
         .applyInArrow(_ask(parts), "part long, level int, range int, grams binary, counts binary")
         .groupBy("level", "range")
-        .applyInArrow(_answer, "part long, level int, range int, counts binary, tokens long, distinct long, once long")
+        .applyInArrow(_answer, "part long, level int, range int, counts binary, tokens long, distinct long, once long, twice long")
         .checkpoint()
     )
-    sums = answers.where("level = 0").agg(*(F.coalesce(F.sum(c), F.lit(0)) for c in ("tokens", "distinct", "once"))).first()
+    sums = answers.where("level = 0").agg(*(F.coalesce(F.sum(c), F.lit(0)) for c in ("tokens", "distinct", "once", "twice"))).first()
     id_type = texts.schema["id"].dataType.simpleString()
     return (
         dealt.groupBy("part")

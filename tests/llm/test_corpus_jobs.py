@@ -12,7 +12,7 @@ import pytest
 from featurelake.llm.chat import format_conversations, read_loss_text, read_turns
 from featurelake.llm.decontamination import find_contamination
 from featurelake.llm.fingerprints import add_fingerprints, likeness, similar_pairs
-from featurelake.llm.language_model import score_corpus
+from featurelake.llm.language_model import score_corpus, unseen_probability
 from featurelake.llm.line_dedup import remove_repeated_lines
 from featurelake.llm.near_duplicates import near_duplicate_groups
 from featurelake.llm.packing import pack_pieces, plan_packing, tokenize_pieces
@@ -197,6 +197,21 @@ def test_language_model_prefers_what_it_has_read(spark, corpus):
     assert got[900].n_tokens == 1 and got[900].train_tokens == total
 
 
+def test_random_strings_are_less_likely_than_ordinary_text(spark):
+    rng = random.Random(4)
+    rows = [(i, " ".join([*words(rng, 40, 300), *(f"rare{i}x{k}" for k in range(3))]), "") for i in range(200)]
+    rows += [(300, " ".join(words(rng, 40, 300)), ""), (301, " ".join(f"random{rng.random()}" for _ in range(40)), "")]
+    docs = spark.createDataFrame(rows, DOCS)
+    got = {r.doc_id: r.score for r in score_corpus(docs, docs.doc_id >= 300).collect()}
+    assert got[301] < got[300] - 40
+
+
+def test_unseen_words_are_no_likelier_than_words_seen_once():
+    for total, once, twice in ((0, 0, 0), (1, 1, 0), (9, 9, 0), (1000, 0, 0), (1000, 30, 200), (1000, 300, 50)):
+        together, each = unseen_probability(total, once, twice)
+        assert 0 < each <= together <= 1 and (not total or each <= (1 - together) / total + 1e-12)
+
+
 def test_toxicity_holds_on_unseen_documents(spark):
     rng = random.Random(3)
     rows = [(i, " ".join(words(rng, 60, 400) + (["madeupinsult"] if i % 4 == 0 else [])), "") for i in range(600)]
