@@ -8,6 +8,7 @@ base64 text.  The share of equal places estimates how alike two sets are.
 from __future__ import annotations
 
 import base64
+import hashlib
 
 import numpy as np
 import pandas as pd
@@ -16,6 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
+from featurelake.llm.components import connected_components
+from featurelake.llm.near_duplicates import in_cells, key_runs
 from featurelake.llm.words import SPACED_FOLDED, column_words, mix, shingle_sets, text_slices
 from featurelake.session import ensure_checkpoint_dir, ship_package
 
@@ -84,43 +87,78 @@ def likeness(left: list[str], right: list[str]) -> np.ndarray:
     return (x == y).mean(axis=1)
 
 
-def similar_pairs(docs: DataFrame, similarity: float = SIMILAR, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """Pairs (a, b, jaccard) of distinct shingle sets at least ``similarity`` alike, by their smallest ids.
+def _pairs_in_cell(similarity: float):
+    """Compare the sets of a cell's rows; one similar pair is given for any two groups that have one."""
+
+    def compare(batches):
+        for rows in key_runs(batches, "cell"):
+            groups = np.unique(rows.column("component").to_numpy(), return_inverse=True)[1]
+            if not groups.any():
+                continue
+            sets = [np.frombuffer(x, np.uint64) for x in rows.column("shingles").to_pylist()]
+            sizes = np.array([len(x) for x in sets])
+            _, value, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+            shared = times[value] > 1
+            owner, column = np.repeat(np.arange(len(sets)), sizes)[shared], (np.cumsum(times > 1) - 1)[value[shared]]
+            common = np.zeros((len(sets), len(sets)))
+            for at in range(0, int((times > 1).sum()), 4096):
+                inside = (column >= at) & (column < at + 4096)
+                part = np.zeros((len(sets), 4096), np.float32)
+                part[owner[inside], column[inside] - at] = 1
+                common += part @ part.T
+            jaccard = common / (sizes[:, None] + sizes[None, :] - common)
+            x, y = np.nonzero((jaccard >= similarity) & (groups[:, None] < groups[None, :]))
+            one = np.unique(groups[x] * len(sets) + groups[y], return_index=True)[1]
+            x, y = x[one], y[one]
+            ids = rows.column("id").combine_chunks()
+            yield pa.RecordBatch.from_arrays([ids.take(pa.array(x)), ids.take(pa.array(y)), pa.array(jaccard[x, y])], names=["x", "y", "jaccard"])
+
+    return compare
+
 
-    Fingerprints are cut into bands of four places; a bucket of equal bands
-    links its members to the smallest id, and each link is verified on the
-    whole shingle sets.  Texts without words are in no pair.
+def similar_pairs(docs: DataFrame, similarity: float = SIMILAR, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """Pairs (a, b, jaccard) of documents at least ``similarity`` alike that connect all similar documents.
+
+    Documents with equal shingle sets are linked to the smallest id of them,
+    which alone is compared further.  Fingerprints are cut into bands of four
+    places; a bucket of equal bands links its members to the smallest id, and
+    each link is verified on the whole shingle sets.  Two members can be alike
+    but both unlike the smallest, so buckets that still hold several groups are
+    compared in full.  Texts without words are in no pair.
     """
     spark = docs.sparkSession
     ship_package(spark)
     ensure_checkpoint_dir(spark)
+    texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text")).where("id IS NOT NULL")
+    id_type = texts.schema["id"].dataType.simpleString()
 
-    def sets_of(batches):
+    def sketch(batches):
         for batch in text_slices(batches, "text", 2 << 20):
             hashes, first = shingle_sets(column_words(batch.column("text"), SPACED_FOLDED), SHINGLE_WORDS)
             bands = minima(hashes, first).reshape(batch.num_rows, -1, BAND_ROWS).astype(np.uint64)
             keys = np.arange(bands.shape[1], dtype=np.uint64)[None, :] + np.uint64(1)
             for k in range(BAND_ROWS):
                 keys = mix(keys ^ bands[:, :, k])
-            packed = [hashes[a:b].tobytes() for a, b in zip(first[:-1], first[1:])]
+            names = [hashlib.sha256(hashes[a:b].tobytes()).digest()[:16] if b > a else None for a, b in zip(first[:-1], first[1:])]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.array(packed, pa.binary()), pa.array(list(keys.view(np.int64)), pa.list_(pa.int64()))],
-                names=["id", "shingles", "bands"],
+                [batch.column("id"), pa.array(names, pa.binary()), pa.array(list(keys.view(np.int64)), pa.list_(pa.int64()))],
+                names=["id", "same", "bands"],
             )
 
-    texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
-    id_type = texts.schema["id"].dataType.simpleString()
-    sets = (
-        texts.where(F.col("id").isNotNull())
-        .mapInArrow(sets_of, f"id {id_type}, shingles binary, bands array<long>")
-        .where(F.length("shingles") > 0)
-        .groupBy("shingles")
-        .agg(F.min("id").alias("id"), F.first("bands").alias("bands"))
-        .checkpoint()
-    )
-    members = sets.select("id", F.explode("bands").alias("band"))
-    centres = members.groupBy("band").agg(F.min("id").alias("a"), F.count("*").alias("n")).where("n > 1")
-    links = members.join(centres, "band").where(F.col("id") != F.col("a")).select("a", F.col("id").alias("b")).distinct()
+    def sets_of(batches):
+        for batch in text_slices(batches, "text", 2 << 20):
+            hashes, first = shingle_sets(column_words(batch.column("text"), SPACED_FOLDED), SHINGLE_WORDS)
+            packed = [hashes[a:b].tobytes() for a, b in zip(first[:-1], first[1:])]
+            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(packed, pa.binary())], names=["id", "shingles"])
+
+    sketches = texts.mapInArrow(sketch, f"id {id_type}, same binary, bands array<long>").where("same IS NOT NULL").checkpoint()
+    firsts = sketches.groupBy("same").agg(F.min("id").alias("a"), F.first("bands").alias("bands")).checkpoint()
+    equal = sketches.select("id", "same").join(firsts.select("same", "a"), "same").where("id != a").select("a", F.col("id").alias("b"), F.lit(1.0).alias("jaccard"))
+    buckets = firsts.select(F.col("a").alias("id"), F.explode("bands").alias("band"))
+    centres = buckets.groupBy("band").agg(F.min("id").alias("a"), F.count("*").alias("n")).where("n > 1")
+    members = buckets.join(centres, "band").checkpoint()
+    links = members.where("id != a").select("a", F.col("id").alias("b")).distinct()
+    sets = texts.join(members.select("id").distinct(), "id", "left_semi").mapInArrow(sets_of, f"id {id_type}, shingles binary").checkpoint()
 
     @F.pandas_udf("double")
     def jaccard(x, y):
@@ -133,4 +171,15 @@ def similar_pairs(docs: DataFrame, similarity: float = SIMILAR, id_column: str =
 
     side = lambda name: sets.select(F.col("id").alias(name), F.col("shingles").alias(f"{name}_set"))
     verified = links.join(side("a"), "a").join(side("b"), "b").select("a", "b", jaccard("a_set", "b_set").alias("jaccard"))
-    return verified.where(F.col("jaccard") >= similarity)
+    verified = verified.where(F.col("jaccard") >= similarity).checkpoint()
+    stars = connected_components(verified)
+    # With two members to a bucket, the star has compared all there is.
+    grouped = members.where("n > 2").select("band", "n", "id").join(stars, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    split = grouped.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x != y")
+    missed = (
+        in_cells(grouped.join(split.select("band"), "band").join(sets, "id"))
+        .mapInArrow(_pairs_in_cell(similarity), f"x {id_type}, y {id_type}, jaccard double")
+        .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"), "jaccard")
+        .distinct()
+    )
+    return verified.union(missed).union(equal.distinct())

@@ -86,6 +86,31 @@ def test_near_duplicates_lose_no_link(spark, corpus):
     assert got == {i: (len(sets[i]), group[i], group[i] == i) for i in sets}
 
 
+def test_similar_pairs_connect_all_that_are_alike(spark):
+    rng = random.Random(8)
+    base, rows = words(rng, 200), [(901, None, "")]
+    for i in range(150):
+        text = list(base)
+        for at in rng.sample(range(200), 3):
+            text[at] = f"x{rng.randrange(10**6)}"
+        rows.append((i, " ".join(text), ""))
+    sets = {i: {tuple(w[k : k + 5]) for k in range(len(w) - 4)} for i, t, _ in rows if (w := split(t))}
+    share = lambda a, b: len(sets[a] & sets[b]) / len(sets[a] | sets[b])
+
+    def groups(pairs):
+        group = {i: {i} for i in sets}
+        for a, b in pairs:
+            if group[a] is not group[b]:
+                group[a] |= group[b]
+                for i in group[b]:
+                    group[i] = group[a]
+        return {frozenset(g) for g in group.values()}
+
+    got = similar_pairs(spark.createDataFrame(rows, DOCS)).collect()
+    assert all(r.a < r.b and r.jaccard == pytest.approx(share(r.a, r.b)) and r.jaccard >= 0.8 for r in got)
+    assert groups((r.a, r.b) for r in got) == groups((a, b) for a in sets for b in sets if a < b and share(a, b) >= 0.8)
+
+
 def test_repeated_passages_go_and_the_rest_stays(spark, corpus):
     seen = Counter(tuple(w[k : k + 35]) for w in (split(t) for _, t, _ in corpus) for k in range(len(w) - 34))
     got = {r.doc_id: r.text for r in remove_repeated_passages(spark.createDataFrame(corpus, DOCS)).collect()}
