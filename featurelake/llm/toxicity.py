@@ -93,9 +93,11 @@ def fit_machine(
             error = (1 / (1 + np.exp(-np.clip(out, -30, 30))) - label[rows]) * cost[rows] / len(rows)
             touched, where = np.unique(x, return_inverse=True)
             each = error[row]
-            grad_w = np.bincount(where, each, len(touched)) + 1e-6 * w[touched]
+            # Counting nothing gives whole numbers, which the next lines could not add to.
+            sums = lambda values: np.bincount(where, values, len(touched)).astype(float)
+            grad_w = sums(each) + 1e-6 * w[touched]
             pull = each[:, None] * (total[row] - vx)
-            grad_v = np.stack([np.bincount(where, pull[:, k], len(touched)) for k in range(FACTORS)], 1)
+            grad_v = np.stack([sums(pull[:, k]) for k in range(FACTORS)], 1)
             grad_v += 1e-5 * v[touched]
             seen_w[touched] += grad_w**2
             seen_v[touched] += grad_v**2
