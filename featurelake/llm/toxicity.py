@@ -75,9 +75,10 @@ def fit_machine(
     w, v = np.zeros(len(used)), rng.normal(0, 0.01, (len(used), FACTORS))
     seen_w, seen_v = np.full(len(used), 1e-6), np.full((len(used), FACTORS), 1e-6)
     cost = np.where(label == 1, 0.5 / share, 0.5 / (1 - share))
-    bias, seen_bias = 0.0, 1e-6
+    # Where no term tells the classes apart, the score is the share of the toxic, with one more text of each and one clean.
+    bias, seen_bias = float(np.log((label.sum() + 1) / (len(label) - label.sum() + 2))), 1e-6
     batches = max(1, -(-len(label) // 256))
-    for _ in range(max(epochs, -(-FEWEST_STEPS // batches)) if len(label) else 0):
+    for _ in range(max(epochs, -(-FEWEST_STEPS // batches)) if len(used) else 0):
         order = rng.permutation(len(label))
         for at in range(0, len(order), 256):
             rows = order[at : at + 256]
@@ -118,7 +119,8 @@ def held_out(id_column: str = "doc_id", folds: int = 5):
 def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Machine:
     """Fit on at most ``sample`` labelled texts outside the held-out ids.
 
-    Labels other than 0 and 1 are ignored.  Without any label every score is one half.
+    Labels other than 0 and 1 are ignored.  Without any label, or any
+    term that tells them apart, all texts get the same score; with no label it is one third.
     """
     known = labels.where(F.col("toxic").isin(0, 1) & ~held_out()).select("doc_id", "toxic").distinct()
     chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)

@@ -249,8 +249,10 @@ def test_toxicity_holds_on_unseen_documents(spark):
 @pytest.mark.parametrize("texts, toxic", [(513, lambda i: i % 2), (40, lambda i: 0), (40, lambda i: 1), (3, lambda i: i % 2), (0, None)])
 def test_toxicity_of_few_or_one_sided_labels(spark, texts, toxic):
     # Made-up texts without any telling word.
-    ids = [i for i in range(2 * texts) if zlib.crc32(str(i).encode()) % 5][:texts]
+    ids = [i for i in range(2 * texts + 2) if zlib.crc32(str(i).encode()) % 5][:texts]
     docs = spark.createDataFrame([(i, "plain words" if i % 3 else None) for i in ids], "doc_id long, text string")
     labels = spark.createDataFrame([(i, toxic(i)) for i in ids], "doc_id long, toxic int")
     scores = [r["score"] for r in score_toxicity(docs, fit_toxicity(docs, labels)).collect()]
     assert len(scores) == len(ids) and all(0 <= s <= 1 for s in scores)
+    if texts == 0 or toxic(1) == 0:
+        assert all(s < 0.5 for s in scores)
