@@ -44,6 +44,16 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{shared_root(spark)}/{job}/run-{uuid.uuid4().hex[:12]}"
 
 
+def table_folder(spark: SparkSession, job: str) -> str:
+    """Where a job keeps tables that its next run replaces or carries on.
+
+    A fixed folder under the one that ``spark.featurelake.tables`` names, if it
+    is set.  Without it every run is on its own, in a new folder.
+    """
+    tables = spark.conf.get("spark.featurelake.tables", None)
+    return f"{tables.rstrip('/')}/{job}" if tables else run_folder(spark, job)
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make ``DataFrame.checkpoint`` write to the shared root."""
     if not spark.sparkContext.getCheckpointDir():
