@@ -51,12 +51,13 @@ def global_rank(df: DataFrame, order: list[str | Column], bucket: Column, n_rows
 
 
 def exact_split(
-    df: DataFrame, keys: list[str], fraction: float = 0.8, seed: int = 0, col: str = "in_train"
+    df: DataFrame, keys: list[str], fraction: float = 0.8, seed: int = 0, col: str = "in_train", keep_rank: bool = False
 ) -> DataFrame:
     """Exactly floor(fraction * n) rows marked for training, a uniformly random subset.
 
     Rows are ranked by a keyed draw; the first floor(fraction * n) ranks train.
     The draw is uniform, so equal-width draw ranges make balanced buckets.
+    ``keep_rank`` leaves the 1-based ``rank`` in the result.
     """
     n = df.count()
     n_train = math.floor(fraction * n)
@@ -65,7 +66,22 @@ def exact_split(
     nb = bucket_count(n)
     staged = df.withColumn("_u", u).withColumn("_t", bits)
     ranked = global_rank(staged, ["_u", "_t", *keys], F.floor(F.col("_u") * nb).cast("double"), n)
-    return ranked.withColumn(col, F.col("rank") <= F.lit(n_train)).drop("_u", "_t", "rank")
+    marked = ranked.withColumn(col, F.col("rank") <= F.lit(n_train)).drop("_u", "_t")
+    return marked if keep_rank else marked.drop("rank")
+
+
+def shuffled_place(number: str | Column, count: int) -> Column:
+    """A place 0 .. count - 1 for each row number 0 .. count - 1, none twice, neighbours far apart.
+
+    Numbers are multiplied by one without a common factor with ``count``, so
+    rows are dealt anew without being moved.
+    """
+    factor = max(1, round(count * (math.sqrt(5) - 1) / 2))
+    while math.gcd(factor, count) != 1:
+        factor += 1
+    # Decimals, since the product of two 64-bit numbers may need 128 bits.
+    product = (F.col(number) if isinstance(number, str) else number).cast("decimal(19,0)") * F.lit(factor).cast("decimal(19,0)")
+    return (product % F.lit(count).cast("decimal(19,0)")).cast("bigint")
 
 
 # Replicated rows per partition when copies multiply a small table.

@@ -1,21 +1,26 @@
 """Training the digit network on Spark: sharded Adam with weight averaging.
 
 Mini-batch Adam is sequential, and one task stepping through every row
-would put the whole training set through one process.  Instead each round
-broadcasts the current weights (1.7 MB, fixed by the architecture), every
-shard of at most ``ROWS_PER_SHARD`` rows runs Adam over its own rows in
-random order, batch by batch, streaming its Arrow batches, and the shards'
-weights and Adam moments are averaged by row count with a Spark aggregate
-(federated averaging, McMahan et al., 2017).  With one shard this is plain
-mini-batch Adam; with more it is an approximation of it.
+would put the whole training set through one process.  Instead the epoch's
+batches are dealt to shards of ``BATCHES_PER_SHARD`` batches and the shards to
+rounds.  In a round every shard runs Adam over its own batches from common
+weights (1.7 MB, fixed by the architecture), and the shards' weights and Adam
+moments are averaged by row count, whole tensors at a time in a tree of
+bounded groups (federated averaging, McMahan et al., 2017).  With one shard
+this is plain mini-batch Adam; with more it is an approximation of it.
+
+Batches, shards and rounds follow from the number of rows alone, so any
+cluster trains the same way.
 """
 
 from __future__ import annotations
 
 import math
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -28,8 +33,10 @@ from featurelake.session import ensure_checkpoint_dir, run_folder, ship_package
 from featurelake.sources.tables import read_table
 
 BATCH = 64
-ROWS_PER_SHARD = 12_800
+BATCHES_PER_SHARD = 50
 ROUNDS = 4
+# Shards whose tensors one task averages (about 5 MB each).
+AVERAGED_TOGETHER = 16
 LEARNING_RATE = 1e-3
 SEED = 42
 
@@ -100,84 +107,108 @@ def _shard_trainer(shared, step: int):
     return train
 
 
-def _average(results: DataFrame) -> tuple[dict, dict, dict, float]:
-    """Row-weighted means of weights and moments over shards, and of last-batch losses."""
-    exploded = results.select(
-        "name", "n_rows", F.posexplode(F.arrays_zip("values", "m", "v")).alias("pos", "t")
-    )
-    means = exploded.groupBy("name", "pos").agg(
-        *[(F.sum(F.col(f"t.{c}") * F.col("n_rows")) / F.sum("n_rows")).alias(c) for c in ("values", "m", "v")]
-    )
-    packed = means.groupBy("name").agg(
-        F.sort_array(F.collect_list(F.struct("pos", "values", "m", "v"))).alias("cells")
-    )
+MEANS = "name string, part bigint, n_rows bigint, values array<float>, m array<float>, v array<float>"
+
+
+def _mean_tensor(shards: pa.Table) -> pa.Table:
+    """One tensor's mean over some shards, weighted by their rows."""
+    rows = shards["n_rows"].to_numpy().astype(np.float64)
+    means = []
+    for column in ("values", "m", "v"):
+        stacked = shards[column].combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(len(rows), -1)
+        means.append(pa.array([(rows @ stacked / rows.sum()).astype(np.float32)], pa.list_(pa.float32())))
+    first = [shards["name"][:1].combine_chunks(), shards["part"][:1].combine_chunks(), pa.array([int(rows.sum())])]
+    return pa.Table.from_arrays([*first, *means], names=["name", "part", "n_rows", "values", "m", "v"])
+
+
+def average_shards(results: DataFrame, n_shards: int) -> dict[str, dict[str, np.ndarray]]:
+    """Row-weighted means of ``values``, ``m`` and ``v`` by tensor name, over shards numbered from 0."""
+    means = results.select("name", F.col("shard").cast("bigint").alias("part"), "n_rows", "values", "m", "v")
+    while True:
+        n_shards = math.ceil(n_shards / AVERAGED_TOGETHER)
+        means = means.withColumn("part", F.floor(F.col("part") / AVERAGED_TOGETHER)).groupBy("name", "part").applyInArrow(_mean_tensor, MEANS)
+        if n_shards <= 1:
+            break
     # One row per tensor, sized by the architecture: the driver gets one model.
-    out = {"values": {}, "m": {}, "v": {}}
-    for r in packed.collect():
-        shape = network.TENSOR_SHAPES[r["name"]]
-        for c in out:
-            out[c][r["name"]] = np.array([cell[c] for cell in r["cells"]], dtype=np.float32).reshape(shape)
-    loss_row = results.select("shard", "n_rows", "last_loss").distinct().agg(
-        (F.sum(F.col("last_loss") * F.col("n_rows")) / F.sum("n_rows")).alias("loss")
-    ).first()
-    return out["values"], out["m"], out["v"], float(loss_row["loss"])
+    table = means.toArrow()
+    return {
+        column: {
+            name: np.array(cells.values, dtype=np.float32).reshape(network.TENSOR_SHAPES[name])
+            for name, cells in zip(table["name"].to_pylist(), table[column])
+        }
+        for column in ("values", "m", "v")
+    }
 
 
-def train_network(spark: SparkSession, rows: DataFrame, keys: list[str], seed: int = SEED, rounds: int = ROUNDS):
-    """Train from fresh weights on ``rows`` (keys, label, values).
+class Trained(NamedTuple):
+    """Weights by tensor name, the epoch's batches, its final batch's loss, and a row for each shard and round."""
 
-    Returns (weights, number of batches, last loss, number of rows).
+    weights: dict[str, np.ndarray]
+    n_batches: int
+    last_loss: float
+    shard_losses: DataFrame
+
+
+def train_network(spark: SparkSession, rows: DataFrame, n_rows: int, seed: int = SEED, rounds: int = ROUNDS) -> Trained:
+    """Train from fresh weights for one epoch on ``rows`` (number, label, values).
+
+    ``number`` runs from 0 to n_rows - 1.  Each shard's rows and last batch
+    loss, taken before that batch's step, are kept in a table.
     """
     ship_package(spark)
     ensure_checkpoint_dir(spark)
-    order = sampling.keyed_uniform(seed, "batch_order", *keys)
+    n_batches = math.ceil(n_rows / BATCH)
+    n_shards = math.ceil(n_batches / BATCHES_PER_SHARD)
+    rounds = min(rounds, n_shards)
+    # Shards of one round are neighbours, so the epoch's final batch is in the last round.
+    begins = [-(-r * n_shards // rounds) for r in range(rounds + 1)]
+    shard = F.floor(F.col("place") / (BATCH * BATCHES_PER_SHARD)).cast("int")
+    root = run_folder(spark, "training")
     # The rows are written once, split by round, in the run's shared folder, so the
     # work that produced them (augmentation) runs once and each round reads one part.
-    staged_path = f"{run_folder(spark, 'training')}/staged"
-    rows.select(
-        "label", "values",
-        F.least(F.floor(order * rounds), F.lit(rounds - 1)).cast("int").alias("round"),
-        sampling.keyed_uniform(seed, "shard", *keys).alias("shard_draw"),
-        order.alias("order"),
-    ).write.partitionBy("round").parquet(staged_path)
-    staged = spark.read.parquet(staged_path)
-    n_rows = staged.count()
-    # At least one shard per core, and no shard above ROWS_PER_SHARD rows a round.
-    n_shards = max(spark.sparkContext.defaultParallelism, math.ceil(n_rows / (ROWS_PER_SHARD * rounds)))
-    shard = F.least(F.floor(F.col("shard_draw") * n_shards), F.lit(n_shards - 1)).cast("int").alias("shard")
+    (
+        rows.withColumn("place", sampling.shuffled_place("number", n_rows))
+        .select("label", "values", "place", shard.alias("shard"))
+        .withColumn("round", F.floor(F.col("shard") * rounds / n_shards).cast("int"))
+        .write.partitionBy("round")
+        .parquet(f"{root}/staged")
+    )
+    staged = spark.read.parquet(f"{root}/staged")
     weights = network.initial_weights(seed)
-    m = {k: np.zeros_like(v) for k, v in weights.items()}
-    v = {k: np.zeros_like(w) for k, w in weights.items()}
-    loss = float("nan")
-    steps = 0
-    for r in range(rounds):
-        shared = spark.sparkContext.broadcast({"weights": weights, "m": m, "v": v})
+    zeros = {k: np.zeros_like(v) for k, v in weights.items()}
+    state = {"values": weights, "m": zeros, "v": zeros}
+    for r, (begin, end) in enumerate(zip(begins, begins[1:])):
+        shared = spark.sparkContext.broadcast({"weights": state["values"], "m": state["m"], "v": state["v"]})
         part = (
             staged.where(F.col("round") == r)
-            .select(shard, "label", "values", "order")
-            .repartition(n_shards, "shard")
-            .sortWithinPartitions("shard", "order")
+            .withColumn("shard", F.col("shard") - begin)
+            .repartitionByRange(end - begin, "shard")
+            .sortWithinPartitions("shard", "place")
         )
-        results = part.select("shard", "label", "values").mapInPandas(_shard_trainer(shared, steps), SHARD_RESULT)
-        # Cut lineage in the shared folder: averaging reads the shard results twice.
+        results = part.select("shard", "label", "values").mapInPandas(_shard_trainer(shared, r * BATCHES_PER_SHARD), SHARD_RESULT)
+        # Cut lineage in the shared folder: losses and averaging both read the shard results.
         results = results.checkpoint(eager=True)
-        weights, m, v, loss = _average(results)
-        steps += math.ceil(n_rows / rounds / n_shards / BATCH)
+        losses = results.where(F.col("name") == "fc2.bias").select((F.col("shard") + begin).alias("shard"), "n_rows", "n_batches", "last_loss")
+        losses.write.parquet(f"{root}/losses/round={r}")
+        state = average_shards(results, end - begin)
         shared.unpersist()
-    return weights, math.ceil(n_rows / BATCH), loss, n_rows
+    losses = spark.read.parquet(f"{root}/losses")
+    last = losses.where(F.col("shard") == n_shards - 1).first()["last_loss"]
+    return Trained(state["values"], n_batches, float(last), losses)
 
 
 def training_sets(spark: SparkSession, folder: str, seed: int = SEED):
-    """(augmented replicated training rows, normalised test rows, counts) from the valid images."""
+    """(augmented replicated training rows, their number, normalised test rows, copies) from the valid images."""
     ship_package(spark)
     valid = digits.valid_images(spark, folder)
-    split = sampling.exact_split(valid, digits.KEY, 0.8, seed)
+    split = sampling.exact_split(valid, digits.KEY, 0.8, seed, keep_rank=True)
     train_src = split.where("in_train").drop("in_train")
     test = split.where(~F.col("in_train")).drop("in_train")
     replicated, copies = sampling.replicate(train_src, digits.REPLICATE_TARGET, keys=digits.KEY)
-    train_rows = augmented(replicated.withColumn("epoch", F.lit(0)), seed, [*digits.KEY, "copy", "epoch"])
+    numbered = replicated.withColumn("number", (F.col("rank") - 1) * copies + F.col("copy"))
+    train_rows = augmented(numbered.withColumn("epoch", F.lit(0)), seed, [*digits.KEY, "copy", "epoch"])
     test_rows = digits.with_int_pixels(test).select(*digits.KEY, "label", normalized("pixels").alias("values"))
-    return train_rows.select(*digits.KEY, "copy", "label", "values"), test_rows, copies
+    return train_rows.select("number", "label", "values"), train_src.count() * copies, test_rows, copies
 
 
 def store_weights(spark: SparkSession, folder: str, trained: dict, root: str) -> tuple[WeightsStore, int]:
@@ -191,17 +222,32 @@ def store_weights(spark: SparkSession, folder: str, trained: dict, root: str) ->
 
 def cnn_train(spark: SparkSession, folder: str) -> DataFrame:
     """One epoch of training; stores the weights as a new version and reports the epoch."""
-    train_rows, _, _ = training_sets(spark, folder)
-    trained, n_batches, loss, _ = train_network(spark, train_rows, [*digits.KEY, "copy"])
-    store_weights(spark, folder, trained, run_folder(spark, "cnn_train"))
-    return spark.createDataFrame([(0, n_batches, loss)], "epoch int, n_batches bigint, last_batch_loss double")
+    train_rows, n_rows, _, _ = training_sets(spark, folder)
+    trained = train_network(spark, train_rows, n_rows)
+    store_weights(spark, folder, trained.weights, run_folder(spark, "cnn_train"))
+    return spark.createDataFrame([(0, trained.n_batches, trained.last_loss)], "epoch int, n_batches bigint, last_batch_loss double")
+
+
+def round_losses(shard_losses: DataFrame) -> DataFrame:
+    """Shards, rows and row-weighted mean of the last batch losses of each training round."""
+    return shard_losses.groupBy("round").agg(
+        F.count("*").alias("n_shards"),
+        F.sum("n_rows").alias("n_rows"),
+        (F.sum(F.col("last_loss") * F.col("n_rows")) / F.sum("n_rows")).alias("mean_loss"),
+    )
+
+
+def training_round_losses(spark: SparkSession, folder: str) -> DataFrame:
+    """Train one epoch and report how the loss went down from round to round."""
+    train_rows, n_rows, _, _ = training_sets(spark, folder)
+    return round_losses(train_network(spark, train_rows, n_rows).shard_losses)
 
 
 def image_training_job(spark: SparkSession, folder: str) -> DataFrame:
     """Split, replicate, augment, train one epoch, store the weights, score the held-out images."""
-    train_rows, test_rows, copies = training_sets(spark, folder)
-    trained, _, loss, n_train_rows = train_network(spark, train_rows, [*digits.KEY, "copy"])
-    store, version = store_weights(spark, folder, trained, run_folder(spark, "image_training"))
+    train_rows, n_rows, test_rows, copies = training_sets(spark, folder)
+    trained = train_network(spark, train_rows, n_rows)
+    store, version = store_weights(spark, folder, trained.weights, run_folder(spark, "image_training"))
     reloaded = scoring.load_weights(store.load(version), version)
     scored = test_rows.select("label", scoring.argmax(scoring.logits_column(spark, reloaded, "values")).alias("predicted"))
     acc = scored.agg(
@@ -209,7 +255,7 @@ def image_training_job(spark: SparkSession, folder: str) -> DataFrame:
         F.avg((F.col("predicted") == F.col("label")).cast("double")).alias("test_accuracy"),
     ).first()
     return spark.createDataFrame(
-        [(n_train_rows // copies, acc["n_test"], n_train_rows, loss, acc["test_accuracy"], version)],
+        [(n_rows // copies, acc["n_test"], n_rows, trained.last_loss, acc["test_accuracy"], version)],
         "n_train_source bigint, n_test bigint, n_train_rows bigint, last_batch_loss double, "
         "test_accuracy double, weights_version int",
     )
