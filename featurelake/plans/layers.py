@@ -61,43 +61,45 @@ def silver_rows(bronze: DataFrame) -> DataFrame:
     return bronze.where(cond)
 
 
-def gold_base(silver: DataFrame) -> DataFrame:
-    """Gold's typed columns before encoding: floats, 0/1 label, filled categories."""
+def gold_base(silver: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Gold's typed columns before encoding: floats, 0/1 label, filled categories; and those in ``keep``."""
     return silver.select(
         "PassengerId",
         *[text_number(c).alias(c) for c in NUMERIC_COLUMNS],
         binary_label("Transported").alias("Transported"),
         *[filled_category(c).alias(c) for c in GOLD_CATEGORIES],
+        *(keep or []),
     )
 
 
-def fit_gold_encoding(base: DataFrame):
-    """Strict frequency indexes of gold's four categories and their sizes.
-
-    Returns (vocabulary DataFrame, indexer, sizes).  The indexer raises on a
-    NULL or unseen value instead of giving it an extra slot.
-    """
-    vocab = frequency_index(base, GOLD_CATEGORIES).where(F.col("value").isNotNull())
-    indexer = indexer_from_vocabulary(vocab, GOLD_CATEGORIES, handle_invalid="error")
-    return vocab, indexer, vocabulary_sizes(vocab, GOLD_CATEGORIES)
+def gold_vocabulary(base: DataFrame) -> DataFrame:
+    """Frequency ranks of the values of gold's four categories."""
+    return frequency_index(base, GOLD_CATEGORIES).where(F.col("value").isNotNull())
 
 
-def gold_rows(silver: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Gold rows and the vocabulary they were encoded with.
+def encode_gold(base: DataFrame, vocab: DataFrame, unseen: str = "error", keep: list[str] | None = None) -> DataFrame:
+    """Gold rows from typed rows, encoded with a given vocabulary.
 
-    Each category with k values becomes a list of k - 1 indicators; the
-    least frequent value is all zeros.
+    Each category with k values becomes a list of k - 1 indicators; the least
+    frequent value is all zeros.  ``unseen="keep"`` gives all zeros for a value
+    outside the vocabulary too, which otherwise is an error.
     """
-    base = gold_base(silver)
-    vocab, indexer, sizes = fit_gold_encoding(base)
-    indexed = indexer.transform(base)
-    gold = indexed.select(
+    indexer = indexer_from_vocabulary(vocab, GOLD_CATEGORIES, handle_invalid=unseen)
+    sizes = vocabulary_sizes(vocab, GOLD_CATEGORIES)
+    return indexer.transform(base).select(
         "PassengerId",
         *NUMERIC_COLUMNS,
         "Transported",
         *[indicator_array(f"{c}_index", sizes[c] - 1).alias(f"{c}_ENC") for c in GOLD_CATEGORIES],
+        *(keep or []),
     )
-    return gold, vocab
+
+
+def gold_rows(silver: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Gold rows and the vocabulary they were encoded with."""
+    base = gold_base(silver)
+    vocab = gold_vocabulary(base)
+    return encode_gold(base, vocab), vocab
 
 
 def refresh_layers(raw: DataFrame, root: str, fmt: str = "parquet") -> dict[str, DataFrame]:
@@ -156,15 +158,20 @@ def vector_first_slot(spark: SparkSession, folder: str) -> DataFrame:
     return gold.select("PassengerId", F.get("HomePlanet_ENC", 0).alias("home_planet_first"))
 
 
-def gold_features(gold: DataFrame, keep: list[str] | None = None) -> DataFrame:
+def gold_medians(gold: DataFrame) -> dict[str, float]:
+    """The exact median of each of gold's numbers."""
+    return {c: m for c, (m, _, _) in exact_medians(gold, NUMERIC_COLUMNS).items()}
+
+
+def gold_features(gold: DataFrame, keep: list[str] | None = None, medians: dict[str, float] | None = None) -> DataFrame:
     """(PassengerId, features, label) from every gold column but the id and the label.
 
-    NULL and NaN numbers are filled with the column's exact median over gold.
-    Columns named in ``keep`` are carried along unchanged.
+    NULL and NaN numbers are filled with ``medians``, by default those of the
+    given rows.  Columns named in ``keep`` are carried along unchanged.
     """
-    medians = exact_medians(gold, NUMERIC_COLUMNS)
+    medians = medians or gold_medians(gold)
     filled = [
-        F.when(F.col(c).isNull() | F.isnan(c), F.lit(medians[c][0])).otherwise(F.col(c).cast("double"))
+        F.when(F.col(c).isNull() | F.isnan(c), F.lit(medians[c])).otherwise(F.col(c).cast("double"))
         for c in NUMERIC_COLUMNS
     ]
     features = F.concat(F.array(*filled), *[F.col(f"{c}_ENC") for c in GOLD_CATEGORIES])

@@ -11,6 +11,7 @@ from __future__ import annotations
 import contextlib
 import datetime as dt
 import time
+from typing import NamedTuple
 
 from pyspark import StorageLevel
 from pyspark.ml.classification import (
@@ -127,8 +128,8 @@ def _materialise(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def cross_validate(train: DataFrame, parallelism: int = 4):
-    """3-fold grid search by ROC AUC; returns (CrossValidatorModel, grid)."""
+def cross_validate(train: DataFrame, parallelism: int = 4, keys: list[str] = ROW_ID):
+    """3-fold grid search by ROC AUC, folds drawn by ``keys``; returns (CrossValidatorModel, grid)."""
     lr = logistic()
     grid = (
         ParamGridBuilder()
@@ -139,7 +140,7 @@ def cross_validate(train: DataFrame, parallelism: int = 4):
     evaluator = BinaryClassificationEvaluator(
         rawPredictionCol="rawPrediction", labelCol="label", metricName="areaUnderROC", numBins=0
     )
-    folded = assign_folds(train, ROW_ID, N_FOLDS, SPLIT_SEED)
+    folded = assign_folds(train, keys, N_FOLDS, SPLIT_SEED)
     cv = CrossValidator(
         estimator=lr,
         estimatorParamMaps=grid,
@@ -275,19 +276,55 @@ def gbt() -> GBTClassifier:
     )
 
 
+class TreeModel(NamedTuple):
+    """Boosted trees with the medians and category ranks that their features were made with."""
+
+    trees: GBTClassificationModel
+    medians: dict[str, float]
+    vocabulary: DataFrame
+
+    def save(self, path: str) -> None:
+        """Store all parts under ``path``, which also loads as the trees alone."""
+        spark = self.vocabulary.sparkSession
+        self.trees.write().overwrite().save(path)
+        medians = spark.createDataFrame(list(self.medians.items()), "column_name string, median double")
+        medians.write.mode("overwrite").parquet(f"{path}/medians")
+        self.vocabulary.write.mode("overwrite").parquet(f"{path}/vocabulary")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> TreeModel:
+        medians = {r["column_name"]: r["median"] for r in spark.read.parquet(f"{path}/medians").collect()}
+        return cls(GBTClassificationModel.load(path), medians, spark.read.parquet(f"{path}/vocabulary"))
+
+    def features(self, passengers: DataFrame, keys: list[str]) -> DataFrame:
+        """``keys``, features and label of rows with the silver columns; unseen categories count as none."""
+        gold = layers.encode_gold(layers.gold_base(passengers, keys), self.vocabulary, "keep", keys)
+        return layers.gold_features(gold, keys, self.medians).select(
+            *keys, array_to_vector("features").alias("features"), F.col("label").cast("double").alias("label")
+        )
+
+    def probabilities(self, passengers: DataFrame, keys: list[str]) -> DataFrame:
+        """``keys``, the probability of being transported, and the label, fitting nothing anew."""
+        scored = self.trees.transform(self.features(passengers, keys))
+        return scored.select(*keys, F.get(vector_to_array("probability"), 1).alias("probability"), "label")
+
+
 def layered_gbt(spark: SparkSession, folder: str, log: RunLog | None = None) -> dict:
     """Job B: refresh layers, fit trees on gold's training side, store, log AUC."""
+    started = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    t0 = time.perf_counter()
     root = run_folder(spark, "layered_gbt")
     raw = manifest(spark, folder)
     tables = layers.refresh_layers(raw, f"{root}/layers")
     gold = tables["gold"]
-    data = gold_model_rows(gold)
+    medians = layers.gold_medians(gold)
+    data = gold_model_rows(gold, medians)
     with persisted(data):
         train = data.where("in_train")
         test = data.where(~F.col("in_train"))
-        model = gbt().fit(train)
         model_path = f"{root}/model"
-        model.write().overwrite().save(model_path)
+        model = gbt().fit(train)
+        TreeModel(model, medians, spark.read.parquet(f"{root}/layers/gold_vocabulary")).save(model_path)
         scored = model.transform(test).select(
             F.get(vector_to_array("probability"), 1).alias("score"), "label"
         )
@@ -299,8 +336,8 @@ def layered_gbt(spark: SparkSession, folder: str, log: RunLog | None = None) ->
     log = log or RunLog(spark)
     log.append(
         "GBTClassifier",
-        dt.datetime.now(dt.timezone.utc).replace(tzinfo=None),
-        0.0,
+        started,
+        time.perf_counter() - t0,
         {"maxIter": 20, "maxDepth": 5, "stepSize": 0.1},
         {"AUC": auc},
         [model_path],
@@ -314,10 +351,10 @@ def layered_gbt(spark: SparkSession, folder: str, log: RunLog | None = None) ->
     }
 
 
-def gold_model_rows(gold: DataFrame) -> DataFrame:
+def gold_model_rows(gold: DataFrame, medians: dict[str, float] | None = None) -> DataFrame:
     """(PassengerId, features vector, double label, in_train) from gold rows."""
     keyed = gold.withColumn("_row_key", F.xxhash64(*[F.col(c) for c in gold.columns]))
-    feats = layers.gold_features(keyed, keep=["_row_key"])
+    feats = layers.gold_features(keyed, ["_row_key"], medians)
     split = keyed_split(feats, ["_row_key"], 0.75, SPLIT_SEED)
     return split.select(
         "PassengerId",

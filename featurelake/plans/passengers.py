@@ -79,11 +79,15 @@ def cast_numeric(spark: SparkSession, folder: str) -> DataFrame:
 
 def prepared_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Job A's cleaned columns per manifest row: 7 categories, 5 floats, label."""
-    m = manifest(spark, folder)
+    return prepare(manifest(spark, folder), ROW_ID)
+
+
+def prepare(passengers: DataFrame, keys: list[str]) -> DataFrame:
+    """The same columns for any table of passenger text fields, beside its ``keys``."""
     cats = job_a_categories()
     nums = numeric_fields()
-    return m.select(
-        *ROW_ID,
+    return passengers.select(
+        *keys,
         *[v.alias(k) for k, v in cats.items()],
         *[v.alias(k) for k, v in nums.items()],
         label_expr("Transported").alias("label"),

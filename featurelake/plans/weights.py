@@ -73,13 +73,14 @@ class WeightsStore:
         self.spark = spark
         self.path = path.rstrip("/")
 
-    def _table(self) -> DataFrame | None:
+    def table(self) -> DataFrame | None:
+        """All versions, or None for a store without any."""
         if not _exists(self.spark, self.path):
             return None
         return self.spark.read.parquet(self.path)
 
     def versions(self) -> list[int]:
-        t = self._table()
+        t = self.table()
         if t is None:
             return []
         # One row per stored version.
@@ -87,7 +88,7 @@ class WeightsStore:
 
     def load(self, version: int) -> DataFrame:
         """The tensors of one version, chosen by explicit number."""
-        t = self._table()
+        t = self.table()
         if t is None or not _exists(self.spark, f"{self.path}/version={version}"):
             raise KeyError(f"no weights version {version} under {self.path}")
         return t.where(F.col("version") == F.lit(version)).select(
@@ -106,7 +107,7 @@ class WeightsStore:
 
     def import_versions(self, weights: DataFrame) -> None:
         """Seed an empty store with an existing weights table, versions unchanged."""
-        if self._table() is not None:
+        if self.table() is not None:
             raise FileExistsError(f"weights store {self.path} is not empty")
         weights.select(*WEIGHT_COLUMNS, "version").write.partitionBy("version").parquet(self.path)
 
@@ -122,6 +123,43 @@ def weights_store(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def version_differences(weights: DataFrame) -> DataFrame:
+    """The largest absolute difference of each tensor between every two versions.
+
+    One row for each pair of versions and each tensor that at least one of them
+    holds.  The difference is NULL if the other lacks the tensor, if shapes or
+    numbers of values differ, or if a value is NULL, NaN or infinite; it is 0
+    for tensors without values.
+    """
+    tensors = weights.dropDuplicates(["version", "name"]).select(F.col("version").cast("int").alias("version"), *WEIGHT_COLUMNS)
+    versions = tensors.select("version").distinct()
+    # As many rows as there are pairs of versions, which the result has as well.
+    pairs = versions.select(F.col("version").alias("version_a")).join(
+        versions.select(F.col("version").alias("version_b")), F.col("version_a") < F.col("version_b")
+    )
+    side = lambda x: tensors.select(F.col("version").alias(f"version_{x}"), "name", F.struct("shape", "values").alias(x))
+    held = pairs.join(side("a").drop("a"), "version_a").unionByName(pairs.join(side("b").drop("b"), "version_b")).distinct()
+    both = held.join(side("a"), ["version_a", "name"], "left").join(side("b"), ["version_b", "name"], "left")
+    unusable = lambda x: F.exists(x, lambda v: v.isNull() | F.isnan(v) | (F.abs(v) == float("inf")))
+    comparable = (
+        F.col("a.shape").eqNullSafe(F.col("b.shape"))
+        & (F.size("a.values") == F.size("b.values"))
+        & ~unusable("a.values")
+        & ~unusable("b.values")
+    )
+    apart = F.zip_with("a.values", "b.values", lambda x, y: F.abs(x.cast("double") - y.cast("double")))
+    largest = F.coalesce(F.array_max(apart), F.lit(0.0))
+    return both.select("version_a", "version_b", "name", F.when(comparable, largest).alias("max_abs_diff"))
+
+
+def weights_version_diff(spark: SparkSession, folder: str) -> DataFrame:
+    """Store version 0's tensors again and compare all versions of the store."""
+    store = WeightsStore(spark, f"{run_folder(spark, 'weights')}/store")
+    store.import_versions(read_table(spark, folder, "cnn_weights"))
+    store.append(store.load(0).drop("version"))
+    return version_differences(store.table())
+
+
 # Reference SQL (DuckDB): per stored version, whether it holds exactly the
 # network's eight tensors with the right shapes, value counts and no NULL/NaN.
 WEIGHTS_CHECK_SQL = """
