@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -58,9 +59,9 @@ def _logits(weights: dict[str, np.ndarray], values: pd.Series) -> np.ndarray:
     return np.concatenate(parts).astype(np.float64)
 
 
-def logits_column(spark: SparkSession, weights: dict[str, np.ndarray], values: str | Column) -> Column:
-    """Ten logits (array<double>) per row of 784 normalised floats."""
-    shared = spark.sparkContext.broadcast(weights)
+def logits_column(spark: SparkSession, weights: dict[str, np.ndarray] | Broadcast, values: str | Column) -> Column:
+    """Ten logits (array<double>) per row of 784 normalised floats; ``weights`` may be broadcast already."""
+    shared = weights if isinstance(weights, Broadcast) else spark.sparkContext.broadcast(weights)
 
     @pandas_udf(T.ArrayType(T.DoubleType()))
     def logits(v: pd.Series) -> pd.Series:

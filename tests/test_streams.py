@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
+import os
 import struct
 import tempfile
 
+import pytest
 from compare import assert_same_rows
 from conftest import folder
 
@@ -13,6 +16,7 @@ from featurelake.operators.payloads import decode_records
 from featurelake.plans import topic, weights
 from featurelake.sources.tables import TOPIC_SCHEMA
 from featurelake.streaming import jobs
+from featurelake.streaming.sinks import BatchAppend, read_batches
 
 T0 = dt.datetime(2026, 3, 1, 10, 15)
 
@@ -35,6 +39,14 @@ PAYLOADS = [
     (None, "empty"),
     (b'[{"upload_id": 11, "label": 2}]', "corrupt"),
     (b'{"upload_id": 12.5, "label": 2}', "corrupt"),
+    (b'\n\t {"upload_id": 13, "label": 0, "file_name": 5, "model_version": "1"} \r\n', "ok"),
+    (b'{"upload_id": 14, "label": 1} trailing', "corrupt"),
+    (b'{"upload_id": 14, "label": 1} {"upload_id": 14, "label": 1}', "corrupt"),
+    (b'{"upload_id": 14, "label": 1},{"upload_id": 14, "label": 1}', "corrupt"),
+    (b'{"upload_id": 14, "label": 1}]', "corrupt"),
+    (b"{'upload_id': 14, 'label': 1}", "corrupt"),
+    (b'{"upload_id": 14, "label": 1},', "corrupt"),
+    (b'{"upload_id": 15, "label": 1, "file_name": null, "model_version": null, "checksum": "x"}', "ok"),
 ]
 
 
@@ -45,6 +57,8 @@ def test_decode_statuses_and_fields(spark):
     assert (df[0].upload_id, df[0].label, df[0].model_version, df[0].file_name) == (5, 3, 1, "a.png")
     assert (df[1].upload_id, df[1].label, df[1].model_version, df[1].file_name) == (6, 9, None, "数.PNG")
     assert all(r.upload_id is None for r in df if r.status != "ok")
+    assert (df[11].upload_id, df[11].model_version, df[11].file_name) == (13, None, None)
+    assert (df[18].upload_id, df[18].model_version, df[18].file_name) == (15, None, None)
     assert df[1].device == "dev-1" and df[0].device is None
 
 
@@ -141,3 +155,62 @@ def test_upload_quarantine_is_empty_with_a_schema_when_every_upload_decodes(spar
     spark.createDataFrame(_uploads([(1, "a.png", "good")]), UPLOAD_SCHEMA).write.parquet(landing)
     q = jobs.upload_quarantine_stream(spark, landing, cnn, tempfile.mkdtemp(prefix="quarantine-"))
     assert q.columns == ["upload_id", "file_name"] and q.count() == 0
+
+
+def _half_written(table, batch):
+    """What a crash in the middle of a batch can leave: a folder with an unfinished file, and no mark."""
+    folder = f"{table}/batch_id={batch}"
+    os.makedirs(f"{folder}/_temporary/0", exist_ok=True)
+    with open(f"{folder}/part-00000-unfinished.snappy.parquet", "wb") as f:
+        f.write(b"PAR1 cut off")
+
+
+@pytest.mark.parametrize("job, table", [("raw_topic_landing", "raw_topic"), ("prediction_log_stream", "prediction_log"), ("label_windows_stream", "window_log")])
+def test_half_written_batches_are_redone_after_a_restart(spark, job, table):
+    landing, root = tempfile.mkdtemp(prefix="landing-") + "/files", tempfile.mkdtemp(prefix="crash-")
+    ok = b'{"upload_id": %d, "label": 2, "model_version": 0}'
+    run = getattr(jobs, job)
+    count = lambda df: sum(r["n"] for r in df.collect()) if "n" in df.columns else df.count()
+    _half_written(f"{root}/{table}", 0)
+    _write(spark, [(0, i, None, ok % i, T0) for i in range(3)], landing)
+    assert count(run(spark, landing, root)) == 3
+    _half_written(f"{root}/{table}", 1)
+    # Readers do not see the unfinished batch, and the next run replaces it.
+    assert read_batches(spark, f"{root}/{table}").count() == 3
+    _write(spark, [(0, i, None, ok % i, T0) for i in range(2, 5)], landing)
+    assert count(run(spark, landing, root)) == 5
+
+
+def test_only_batches_that_can_hold_a_key_are_read(spark):
+    sink = BatchAppend(tempfile.mkdtemp(prefix="ranges-") + "/t", keys=["p", "n"], number="n", part="p")
+    rows = lambda *r: spark.createDataFrame(r, "p int, n long")
+    sink(rows((0, 1), (0, 5), (1, 100)), 0)
+    sink(rows((0, 6), (1, 50)), 1)
+    files = lambda df: {f.split("batch_id=")[1][0] for f in df.inputFiles()}
+    assert sink.earlier(rows((0, 7), (1, 101)), 2) is None
+    assert files(sink.earlier(rows((0, 5), (0, 5)), 2)) == {"0"}
+    assert files(sink.earlier(rows((0, 6), (1, 100)), 2)) == {"0", "1"}
+    sink(rows((0, 6), (0, 7), (0, 7), (2, 6)), 2)
+    assert sorted(map(tuple, read_batches(spark, sink.path).collect())) == [(0, 1), (0, 5), (0, 6), (0, 7), (1, 50), (1, 100), (2, 6)]
+
+
+def test_label_windows_without_any_prediction_are_empty(spark):
+    landing = tempfile.mkdtemp(prefix="landing-") + "/files"
+    _write(spark, [(0, 0, None, b"no json", T0)], landing)
+    got = jobs.label_windows_stream(spark, landing, tempfile.mkdtemp(prefix="windows-"))
+    assert got.columns == ["window_start", "model_version", "label", "n", "n_uploads"] and got.count() == 0
+
+
+def test_uploads_are_published_once_across_restarts(spark):
+    landing, root = tempfile.mkdtemp(prefix="uploads-") + "/files", tempfile.mkdtemp(prefix="published-")
+    cnn = spark.read.parquet(f"{folder('sf0.001')}/cnn_weights.parquet")
+    for rows in ([(1, "a.png", "good"), (2, "b.png", "short")], [(1, "a.png", "good"), (3, "数.PNG", "good")], []):
+        if rows:
+            spark.createDataFrame(_uploads(rows), UPLOAD_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+        scored = jobs.upload_scoring_stream(spark, landing, cnn, root, publish=True)
+    sent = {r["upload_id"]: json.loads(r["value"]) for r in jobs.published_records(spark, root).collect()}
+    assert jobs.published_records(spark, root).count() == 2
+    assert sent == {r["upload_id"]: r.asDict() for r in scored.collect()} and set(sent) == {1, 3}
+    for _ in range(2):
+        log = {r["upload_id"]: r["label"] for r in jobs.consume_published(spark, root).collect()}
+        assert log == {k: v["label"] for k, v in sent.items()}
