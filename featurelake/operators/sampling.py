@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from featurelake.operators.ordered import bucket_count, running_totals
+from featurelake.session import ensure_checkpoint_dir
 
 _TWO_53 = float(2**53)
 
@@ -124,22 +125,33 @@ def spread(df: DataFrame, n_rows: int, keys: list[str], rows_per_partition: int
     return df.repartition(parts, *keys)
 
 
-def ordered_batches(
-    df: DataFrame, order: list[str], group: str, within: str, size: int = 64, col: str = "batch"
-) -> DataFrame:
-    """Consecutive batches of ``size`` rows in a stable (group, within) order.
+# Rows that one task sorts to give them numbers.
+ROWS_PER_RANGE = 100_000
+
+
+def row_numbers(df: DataFrame, order: list[str], col: str = "row", rows_per_range: int = ROWS_PER_RANGE) -> DataFrame:
+    """Number all rows from 0 in ``order``, which must have no ties.
 
-    Buckets are (group, within // width): a hot group is cut into many
-    buckets, so no task holds more than ``width`` rows of it.
+    Rows are dealt to ranges of the order and numbered there.  Counting the
+    ranges gives each one's first number: one row per range is broadcast.
     """
-    n = df.count()
-    width = max(4096, math.ceil(n / 10_000))
-    bucket_key = F.concat_ws(
-        "\u0000", F.col(group), F.lpad((F.col(within) / width).cast("long").cast("string"), 20, "0")
+    ensure_checkpoint_dir(df.sparkSession)
+    parts = max(1, math.ceil(df.count() / rows_per_range))
+    inside = (
+        df.repartitionByRange(parts, *order)
+        .sortWithinPartitions(*order)
+        # The lower 33 bits of this id count a partition's rows; the rest is the partition's number.
+        .withColumn("_id", F.monotonically_increasing_id())
+        .checkpoint()
+        .withColumn("_range", F.shiftright("_id", 33))
     )
-    # Rank the bucket keys themselves (at most n / width + groups rows).
-    keys = df.select(bucket_key.alias("_bk")).distinct()
-    keys = keys.withColumn("_bid", F.dense_rank().over(Window.orderBy("_bk")))
-    staged = df.withColumn("_bk", bucket_key).join(F.broadcast(keys), "_bk")
-    ranked = global_rank(staged, order, F.col("_bid").cast("double"), n)
-    return ranked.withColumn(col, ((F.col("rank") - 1) / size).cast("int")).drop("_bk", "_bid")
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    first = inside.groupBy("_range").count().select("_range", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_first"))
+    number = F.col("_first") + F.col("_id").bitwiseAND(F.lit((1 << 33) - 1))
+    return inside.join(F.broadcast(first), "_range").withColumn(col, number).drop("_range", "_first", "_id")
+
+
+def ordered_batches(df: DataFrame, order: list[str], size: int = 64, col: str = "batch") -> DataFrame:
+    """Consecutive batches of ``size`` rows in ``order``, numbered from 0."""
+    numbered = row_numbers(df, order, "_row")
+    return numbered.withColumn(col, F.floor(F.col("_row") / size).cast("int")).drop("_row")

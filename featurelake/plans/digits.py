@@ -46,6 +46,8 @@ def image_per_key(images: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_image_rows"),
         F.first("height").alias("height"),
         F.first("width").alias("width"),
+        # Measured before the shuffle, so that jobs which need no pixels move none.
+        F.first(F.length("pixels")).cast("int").alias("n_bytes"),
         F.first("pixels").alias("pixels"),
     )
 
@@ -53,12 +55,12 @@ def image_per_key(images: DataFrame) -> DataFrame:
 def scan(images: DataFrame, labels: DataFrame) -> DataFrame:
     """Every distinct image with its label, byte count and usability flag."""
     joined = image_per_key(images).join(label_per_image(labels), KEY, "left")
-    n_bytes = F.length("pixels").cast("int")
+    n_bytes = F.col("n_bytes")
     return joined.select(
         *KEY,
         "height",
         "width",
-        n_bytes.alias("n_bytes"),
+        "n_bytes",
         F.col("label").cast("int").alias("label"),
         (
             (F.col("height") == SIDE)
@@ -100,7 +102,7 @@ def validation_counts(images: DataFrame, labels: DataFrame) -> DataFrame:
     both = per_image.join(per_label, KEY, "full_outer")
     has_img = F.col("_img").isNotNull()
     has_lab = F.col("_lab").isNotNull()
-    n_bytes = F.length("pixels")
+    n_bytes = F.col("n_bytes")
     valid = (
         has_img & (F.col("height") == SIDE) & (F.col("width") == SIDE)
         & (n_bytes == N_PIXELS) & F.col("label").isNotNull()
@@ -184,12 +186,13 @@ def exact_split(spark: SparkSession, folder: str, seed: int = SEED) -> DataFrame
 
 def assign_batches(spark: SparkSession, folder: str) -> DataFrame:
     v = valid_images(spark, folder).select(*KEY)
-    return sampling.ordered_batches(v, KEY, "shard", "position", BATCH_SIZE).select(*KEY, "batch")
+    return sampling.ordered_batches(v, KEY, BATCH_SIZE).select(*KEY, "batch")
 
 
 def batch_counts(spark: SparkSession, folder: str) -> DataFrame:
-    rows, _ = replicated(spark, folder)
-    n_rows = rows.agg(F.count(F.lit(1)).alias("n_rows"))
+    # Whole copies: their rows are known without making them.
+    n = F.count(F.lit(1))
+    n_rows = valid_images(spark, folder).agg((n * F.greatest(F.lit(1), F.ceil(REPLICATE_TARGET / n))).alias("n_rows"))
     return n_rows.select(
         F.col("n_rows").cast("long"),
         F.ceil(F.col("n_rows") / BATCH_SIZE).cast("long").alias("n_batches"),

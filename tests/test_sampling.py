@@ -36,12 +36,19 @@ def test_ordered_batches_follow_code_point_order(spark):
     names = ["b", "B", "a", "é", "Z"]
     rows = [(s, p) for s in names for p in range(30)]
     df = spark.createDataFrame(rows, "shard string, position int")
-    got = sampling.ordered_batches(df, ["shard", "position"], "shard", "position", 64).collect()
+    got = sampling.ordered_batches(df.repartition(7), ["shard", "position"], 64).collect()
     order = sorted(rows, key=lambda r: (r[0], r[1]))
     want = {r: i // 64 for i, r in enumerate(order)}
     assert {(r.shard, r.position): r.batch for r in got} == want
 
 
+def test_row_numbers_go_on_from_range_to_range(spark):
+    df = spark.range(1000).select((F.col("id") * 7919 % 1009).alias("k")).repartition(5)
+    numbered = sampling.row_numbers(df, ["k"], rows_per_range=90).collect()
+    assert [r["row"] for r in sorted(numbered)] == list(range(1000))
+    assert sampling.row_numbers(df.where("k < 0"), ["k"]).count() == 0
+
+
 def test_spread_keeps_every_row_over_at_least_one_partition_per_core(spark):
     df = spark.range(50).select((F.col("id") % 3).alias("k"), F.col("id")).coalesce(1)
     out = sampling.spread(df, 50, ["k", "id"])
