@@ -172,17 +172,22 @@ def frequency_index(df: DataFrame, cols: list[str]) -> DataFrame:
 
 def indexer_from_vocabulary(
     vocab: DataFrame, cols: list[str], handle_invalid: str = "keep", suffix: str = "_index"
-) -> StringIndexerModel:
-    """A fitted StringIndexerModel whose labels follow ``frequency_index``'s ranks."""
+) -> PipelineModel:
+    """Fitted indexers, one for each column, whose labels follow ``frequency_index``'s ranks.
+
+    One indexer for all columns would not do: built from Python, its shorter
+    lists of labels are padded, which moves the extra index of missing values.
+    """
     rows = vocab.where(F.col("value").isNotNull()).select("column_name", "value", "index").collect()
     labels: dict[str, list[tuple[float, str]]] = {c: [] for c in cols}
     for r in rows:
         labels[r["column_name"]].append((r["index"], r["value"]))
-    arrays = [[v for _, v in sorted(labels[c])] for c in cols]
-    model = StringIndexerModel.from_arrays_of_labels(
-        arrays, inputCols=cols, outputCols=[f"{c}{suffix}" for c in cols], handleInvalid=handle_invalid
+    return PipelineModel(
+        stages=[
+            StringIndexerModel.from_labels([v for _, v in sorted(labels[c])], inputCol=c, outputCol=f"{c}{suffix}", handleInvalid=handle_invalid)
+            for c in cols
+        ]
     )
-    return model
 
 
 def indicator_array(index: str | Column, width: int) -> Column:

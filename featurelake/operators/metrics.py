@@ -48,11 +48,13 @@ def _curve(df: DataFrame, score: str, label: str, bins: int | None) -> DataFrame
 def _roc_area(curve: DataFrame) -> Column:
     tp, fp = F.col("cum_pos"), F.col("cum_neg")
     pos_total, neg_total = F.sum("pos"), F.sum("neg")
-    area = F.sum(F.col("neg") * (2 * tp - F.col("pos"))) / 2
+    # Products of counts pass 64 bits from a few billion rows on.
+    whole = lambda c: c.cast("decimal(19,0)")
+    area = F.sum(whole(F.col("neg")) * whole(2 * tp - F.col("pos"))).cast("double") / 2
     return (
         F.when(pos_total == 0, F.lit(0.0))
         .when(neg_total == 0, F.lit(1.0))
-        .otherwise(area / (pos_total * neg_total))
+        .otherwise(area / (pos_total.cast("double") * neg_total.cast("double")))
         .alias("auc_roc")
     )
 

@@ -29,7 +29,7 @@ from featurelake.operators.features import (
     indicator_array,
     vocabulary_sizes,
 )
-from featurelake.session import run_folder
+from featurelake.session import run_folder, table_folder
 from featurelake.sources.tables import CSV_COLUMNS, MANIFEST_COLUMNS, manifest
 
 ROW_ID = ["source_file", "line_no"]
@@ -95,20 +95,14 @@ def encode_gold(base: DataFrame, vocab: DataFrame, unseen: str = "error", keep:
     )
 
 
-def gold_rows(silver: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Gold rows and the vocabulary they were encoded with."""
-    base = gold_base(silver)
-    vocab = gold_vocabulary(base)
-    return encode_gold(base, vocab), vocab
-
-
 def refresh_layers(raw: DataFrame, root: str, fmt: str = "parquet") -> dict[str, DataFrame]:
     """Rebuild bronze, silver and gold under ``root`` in order, each from the one before."""
     bronze = write_table(bronze_rows(raw), f"{root}/bronze", fmt)
     silver = write_table(silver_rows(bronze), f"{root}/silver", fmt)
-    gold, vocab = gold_rows(silver)
-    write_table(vocab, f"{root}/gold_vocabulary", fmt)
-    gold = write_table(gold, f"{root}/gold", fmt)
+    base = gold_base(silver)
+    # Stored before it is used, so that the categories are counted once.
+    vocab = write_table(gold_vocabulary(base), f"{root}/gold_vocabulary", fmt)
+    gold = write_table(encode_gold(base, vocab), f"{root}/gold", fmt)
     return {"bronze": bronze, "silver": silver, "gold": gold}
 
 
@@ -134,14 +128,8 @@ def gold_layer(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def layered_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    """Refresh all three layers twice in the same place; report each layer's rows.
-
-    The second refresh proves that a rerun replaces the tables.
-    """
-    root = _layer_root(spark)
-    raw = manifest(spark, folder)
-    refresh_layers(raw, root)
-    tables = refresh_layers(raw, root)
+    """Refresh all three layers, replacing those of an earlier run; report each layer's rows."""
+    tables = refresh_layers(manifest(spark, folder), table_folder(spark, "layers"))
     counts = [(name, tables[name].count()) for name in ("bronze", "silver", "gold")]
     return spark.createDataFrame(counts, "layer string, n_rows bigint")
 
@@ -192,8 +180,8 @@ def assemble_gold_features(spark: SparkSession, folder: str) -> DataFrame:
 def _inferred_type(c: str) -> Column:
     v = F.col(c)
     is_bool = F.lower(v).isin("true", "false")
-    is_int = v.rlike(r"^-?[0-9]+$") & v.try_cast("int").isNotNull()
-    is_double = v.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$") | (v == "NaN")
+    is_int = v.rlike(r"^-?[0-9]+\z") & v.try_cast("int").isNotNull()
+    is_double = v.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z") | (v == "NaN")
     # min over the non-NULL values of each test; NULL when the column is all NULL.
     all_bool = F.min(F.when(v.isNotNull(), is_bool))
     all_int = F.min(F.when(v.isNotNull(), is_int))

@@ -67,7 +67,7 @@ def logistic(reg: float = 0.01, enet: float = 0.0) -> LogisticRegression:
         standardization=True,
         fitIntercept=True,
         maxIter=1000,
-        tol=1e-10,
+        tol=1e-8,
         family="binomial",
     )
 

@@ -35,7 +35,7 @@ from featurelake.operators.features import (
     vocabulary_sizes,
 )
 from featurelake.operators.metrics import auc_pr as auc_pr_of, auc_roc as auc_roc_of
-from featurelake.session import run_folder
+from featurelake.session import run_folder, table_folder
 from featurelake.sources.tables import manifest
 
 ROW_ID = ["source_file", "line_no"]
@@ -100,9 +100,11 @@ def _median_rows(spark: SparkSession, medians: dict[str, tuple[float, int, int]]
 
 
 def impute_median(spark: SparkSession, folder: str) -> DataFrame:
-    """Exact lower median of each numeric field and how many rows it fills."""
-    rows = prepared_rows(spark, folder)
-    return _median_rows(spark, exact_medians(rows, NUMERIC_COLUMNS))
+    """Exact lower median of each numeric field and how many rows it fills; the filling stage is stored."""
+    medians = exact_medians(prepared_rows(spark, folder), NUMERIC_COLUMNS)
+    fill = median_fill_stage({c: m for c, (m, _, _) in medians.items()})
+    fill.write().overwrite().save(f"{table_folder(spark, 'medians')}/fill_stage")
+    return _median_rows(spark, medians)
 
 
 def impute_median_approx(spark: SparkSession, folder: str) -> DataFrame:
@@ -122,12 +124,17 @@ def index_keep(spark: SparkSession, folder: str) -> DataFrame:
     return frequency_index(prepared_rows(spark, folder), CATEGORY_COLUMNS)
 
 
-def fit_feature_model(rows: DataFrame) -> PipelineModel:
-    """Fit job A's preparation: median fill, indexes, std scaling, 12-slot vector."""
+def fit_number_stages(rows: DataFrame) -> list:
+    """Median fill, assembling and std scaling of the five numbers."""
     medians = exact_medians(rows, NUMERIC_COLUMNS)
     fill = median_fill_stage({c: m for c, (m, _, _) in medians.items()})
+    return [fill, *fit_scaler(fill.transform(rows), [f"{c}_imputed" for c in NUMERIC_COLUMNS])]
+
+
+def fit_feature_model(rows: DataFrame) -> PipelineModel:
+    """Fit job A's preparation: median fill, indexes, std scaling, 12-slot vector."""
+    fill, assembler, scaler = fit_number_stages(rows)
     indexer = indexer_from_vocabulary(frequency_index(rows, CATEGORY_COLUMNS), CATEGORY_COLUMNS, "keep")
-    assembler, scaler = fit_scaler(fill.transform(rows), [f"{c}_imputed" for c in NUMERIC_COLUMNS])
     final = VectorAssembler(
         inputCols=[f"{c}_index" for c in CATEGORY_COLUMNS] + ["num_scaled"], outputCol="features"
     )
@@ -142,7 +149,7 @@ def feature_rows(model: PipelineModel, rows: DataFrame) -> DataFrame:
 def standard_scale(spark: SparkSession, folder: str) -> DataFrame:
     """Median-filled numeric fields divided by their sample standard deviation."""
     rows = prepared_rows(spark, folder)
-    model = fit_feature_model(rows)
+    model = pipeline_model(fit_number_stages(rows))
     scaled = model.transform(rows).select(*ROW_ID, vector_to_array("num_scaled").alias("v"))
     return scaled.select(*ROW_ID, *[F.col("v")[i].alias(f"{c}_scaled") for i, c in enumerate(NUMERIC_COLUMNS)])
 

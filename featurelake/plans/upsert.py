@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from featurelake.session import run_folder
 from featurelake.sources.tables import CSV_COLUMNS, manifest
+from featurelake.streaming.sinks import table_exists
 
 VALUE_COLUMNS = [c for c in CSV_COLUMNS if c != "PassengerId"]
 CURRENT_COLUMNS = ["passenger_id", *VALUE_COLUMNS, "version_count", "landed_at"]
@@ -88,10 +89,8 @@ class CurrentTable:
         self.log_path = f"{self.root}/merged_files"
 
     def _log(self) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(self.log_path)
-        except Exception:  # no merge logged yet
-            return None
+        # Only a missing log means that nothing was merged; any other fault stops the job.
+        return self.spark.read.parquet(self.log_path) if table_exists(self.spark, self.log_path) else None
 
     def version(self) -> int:
         log = self._log()
