@@ -143,22 +143,22 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Ma
     return fit_machine(terms, np.concatenate([[0], np.cumsum(sizes)]), np.array([r[2] for r in rows], np.int64))
 
 
-def score_toxicity(docs: DataFrame, model: Machine) -> DataFrame:
-    """Add ``score`` (0 to 1) to all rows of ``docs``; null and empty texts are scored by the bias alone.
+def score_toxicity(docs: DataFrame, model: Machine, into: str = "score") -> DataFrame:
+    """Add the column ``into`` with a score (0 to 1) to all rows of ``docs``; null and empty texts are scored by the bias alone.
 
     A column of that name is replaced.  Every other column and row stays as it is.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tuple(model))
-    kept = docs.drop("score")
+    kept = docs.drop(into)
 
     def score(batches):
         machine = Machine(*shared.value)
         for batch in text_slices(batches, "text"):
             out = margins(machine, *hashed_terms(batch.column("text")))
             values = 1 / (1 + np.exp(-np.clip(out, -30, 30)))
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(values)], names=[*batch.schema.names, "score"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(values)], names=[*batch.schema.names, into])
 
-    return kept.mapInArrow(score, StructType([*kept.schema.fields]).add("score", DoubleType()))
+    return kept.mapInArrow(score, StructType([*kept.schema.fields]).add(into, DoubleType()))
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
