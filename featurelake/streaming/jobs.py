@@ -134,7 +134,7 @@ def label_windows_stream(spark: SparkSession, source: str, root: str) -> DataFra
     none = spark.createDataFrame([], WINDOW_SCHEMA)
     if not table_exists(spark, f"{root}/label_windows"):
         return none
-    return spark.read.schema(none.schema).parquet(f"{root}/label_windows")
+    return spark.read.schema(none.schema).parquet(f"{root}/label_windows").select(*none.columns)
 
 
 class ScoreUploads:

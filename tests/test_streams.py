@@ -90,7 +90,9 @@ def test_label_windows_take_late_records(spark):
     jobs.label_windows_stream(spark, landing, root)
     # A late record for the first hour, and a producer retry at a new offset.
     _write(spark, [(0, 2, None, msg % 3, T0 + dt.timedelta(minutes=30)), (0, 3, None, msg % 1, T0)], landing)
-    got = {r.window_start: (r.n, r.n_uploads) for r in jobs.label_windows_stream(spark, landing, root).collect()}
+    windows = jobs.label_windows_stream(spark, landing, root)
+    assert windows.columns == ["window_start", "model_version", "label", "n", "n_uploads"]
+    got = {r.window_start: (r.n, r.n_uploads) for r in windows.collect()}
     assert got[dt.datetime(2026, 3, 1, 10, 0)] == (3, 2)
     assert got[dt.datetime(2026, 3, 21, 10, 0)] == (1, 1)
 
