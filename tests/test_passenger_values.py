@@ -102,7 +102,8 @@ def test_indexes_scales_and_features(spark, prepared):
     hot = lambda c, i: [float(i == k) for k in range(len(index[c]))]
     same(passengers.one_hot_encode(spark, folder("odd")), [(*r[0], c, i, hot(c, i)) for r in rows for c, i in zip(CATEGORIES, at(r))])
     stored = passengers.model_store_reload(spark, folder("odd"))
-    same(stored, [(len(rows), 0)])
+    # The first column is the stored model's path.
+    same(stored.select(*stored.columns[1:]), [(len(rows), 0)])
 
 
 def test_layers_and_their_features(spark, raw, tmp_path):
