@@ -16,16 +16,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-PAYLOAD_LIST_SCHEMA = "array<struct<upload_id: bigint, label: int, model_version: int, file_name: variant, checksum: string>>"
+PAYLOAD_FIELDS = "upload_id: bigint, label: int, model_version: int, file_name: variant"
 RECORD_KEY = ["partition", "offset"]
 LOG_COLUMNS = ["partition", "offset", "device", "status", "upload_id", "label", "model_version", "file_name"]
 
 
-def parsed_payload(value: str | Column = "value") -> Column:
-    """The typed fields of a payload that is exactly one JSON object, else NULL."""
+def parsed_payload(value: str | Column = "value", fields: str = PAYLOAD_FIELDS) -> Column:
+    """The typed ``fields`` of a payload that is exactly one JSON object, else NULL."""
     v = F.col(value) if isinstance(value, str) else value
     listed = F.concat(F.lit("["), v.cast("string"), F.lit(',{"checksum":"'), F.md5(v), F.lit('"}]'))
-    entries = F.from_json(listed, PAYLOAD_LIST_SCHEMA, {"mode": "PERMISSIVE", "allowSingleQuotes": "false"})
+    entries = F.from_json(listed, f"array<struct<{fields}, checksum: string>>", {"mode": "PERMISSIVE", "allowSingleQuotes": "false"})
     return F.when((F.size(entries) == 2) & (F.get(entries, 1).checksum == F.md5(v)), F.get(entries, 0))
 
 
