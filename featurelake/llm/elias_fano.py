@@ -17,33 +17,43 @@ CHUNK = 1 << 16
 _HEAD = struct.Struct("<QQB")
 
 
-def encode_sorted(values: np.ndarray) -> bytes:
-    """Sorted unsigned 64-bit numbers as bytes."""
+def encode_sorted(values: np.ndarray, tight: bool = False) -> bytes:
+    """Sorted unsigned 64-bit numbers as bytes; ``tight`` ends low parts at half bytes, which takes more time."""
     n = len(values)
     if not n:
         return _HEAD.pack(0, 0, 0)
     start = values[0]
     rest = values - start
-    room = int(rest[-1]) // n
-    low_bytes = (room.bit_length() + 7) // 8
-    low = rest.astype("<u8").view(np.uint8).reshape(n, 8)[:, :low_bytes]
-    high = (rest >> np.uint64(8 * low_bytes)) if low_bytes < 8 else np.zeros(n, np.uint64)
+    size = (int(rest[-1]) // n).bit_length()
+    halves = (size + 1) // 4 if tight else (size + 7) // 8 * 2
+    columns = rest.astype("<u8").view(np.uint8).reshape(n, 8)
+    low = columns[:, : halves // 2].tobytes()
+    if halves % 2:
+        odd = np.zeros(n + n % 2, np.uint8)
+        odd[:n] = columns[:, halves // 2] & 15
+        low += (odd[::2] | odd[1::2] << 4).tobytes()
+    high = (rest >> np.uint64(4 * halves)) if halves < 16 else np.zeros(n, np.uint64)
     bits = np.zeros(int(high[-1]) + n, np.uint8)
     bits[high.astype(np.int64) + np.arange(n)] = 1
-    return _HEAD.pack(n, int(start), low_bytes) + low.tobytes() + np.packbits(bits).tobytes()
+    return _HEAD.pack(n, int(start), halves) + low + np.packbits(bits).tobytes()
 
 
 def decode_sorted(data) -> np.ndarray:
-    n, start, low_bytes = _HEAD.unpack_from(data)
+    n, start, halves = _HEAD.unpack_from(data)
     if not n:
         return np.zeros(0, np.uint64)
-    at = _HEAD.size
+    at, low_bytes = _HEAD.size, halves // 2
     whole = np.zeros((n, 8), np.uint8)
     whole[:, :low_bytes] = np.frombuffer(data, np.uint8, n * low_bytes, at).reshape(n, low_bytes)
-    ones = np.flatnonzero(np.unpackbits(np.frombuffer(data, np.uint8, offset=at + n * low_bytes)))
+    at += n * low_bytes
+    if halves % 2:
+        odd = np.frombuffer(data, np.uint8, (n + 1) // 2, at)
+        whole[:, low_bytes] = np.stack([odd & 15, odd >> 4], axis=1).ravel()[:n]
+        at += len(odd)
+    ones = np.flatnonzero(np.unpackbits(np.frombuffer(data, np.uint8, offset=at)))
     values = whole.view("<u8").ravel()
-    if low_bytes < 8:
-        values = values + ((ones - np.arange(n)).astype(np.uint64) << np.uint64(8 * low_bytes))
+    if halves < 16:
+        values = values + ((ones - np.arange(n)).astype(np.uint64) << np.uint64(4 * halves))
     return values + np.uint64(start)
 
 

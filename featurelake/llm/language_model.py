@@ -54,13 +54,19 @@ def _pairs(tokens: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return mix(tokens[at - 1] * np.uint64(0x9E3779B97F4A7C15) + tokens[at]) >> _SHIFT, at
 
 
-def _pack_counts(counts: np.ndarray) -> bytes:
-    kind = "<u1" if not len(counts) or counts.max() < 256 else "<u8"
-    return kind.encode() + zlib.compress(counts.astype(kind).tobytes(), 1)
+def pack_counts(counts: np.ndarray) -> bytes:
+    """Counts as one byte each; those of 255 or more follow in full."""
+    large = counts[counts >= 255].astype("<u8")
+    return zlib.compress(np.minimum(counts, 255).astype(np.uint8).tobytes() + large.tobytes() + len(large).to_bytes(8, "little"), 1)
 
 
-def _unpack_counts(data: bytes) -> np.ndarray:
-    return np.frombuffer(zlib.decompress(data[3:]), data[:3].decode()).astype(np.int64)
+def unpack_counts(data: bytes) -> np.ndarray:
+    data = zlib.decompress(data)
+    end = len(data) - 8
+    large = int.from_bytes(data[end:], "little")
+    counts = np.frombuffer(data, np.uint8, end - 8 * large).astype(np.int64)
+    counts[counts == 255] = np.frombuffer(data, "<u8", large, end - 8 * large)
+    return counts
 
 
 def _ask(ranges: int):
@@ -77,7 +83,7 @@ def _ask(ranges: int):
             cuts = range_cuts(known, ranges, 56)
             for r, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])):
                 if b > a:
-                    rows.append((part, level, r, encode_sorted(known[a:b]), _pack_counts(counts[a:b])))
+                    rows.append((part, level, r, encode_sorted(known[a:b], tight=True), pack_counts(counts[a:b])))
         return pa.table([pa.array(x, t) for x, t in zip(zip(*rows), _ASK.types)], schema=_ASK)
 
     return ask
@@ -96,10 +102,10 @@ def _answer(table: pa.Table) -> pa.Table:
     """Add up the counts of one hash range over all parts; every part gets those it asked for."""
     asked = [decode_sorted(x) for x in table.column("grams").to_pylist()]
     known, where = np.unique(np.concatenate(asked), return_inverse=True)
-    own = np.concatenate([_unpack_counts(x) for x in table.column("counts").to_pylist()])
+    own = np.concatenate([unpack_counts(x) for x in table.column("counts").to_pylist()])
     total = np.bincount(where, own, len(known)).astype(np.int64)
     ends = np.cumsum([len(x) for x in asked])
-    replies = [_pack_counts(total[where[b - len(x) : b]]) for x, b in zip(asked, ends)]
+    replies = [pack_counts(total[where[b - len(x) : b]]) for x, b in zip(asked, ends)]
     rest = [0] * (len(asked) - 1)
     sums = [[int(x), *rest] for x in (total.sum(), (total > 0).sum(), (total == 1).sum(), (total == 2).sum())]
     columns = [table.column("part"), table.column("level"), table.column("range"), replies, *sums]
@@ -125,7 +131,7 @@ def _score(total: int, distinct: int, once: int, twice: int):
         tokens, first = _tokens(texts.column("text"))
         pairs, at = _pairs(tokens, first)
         rows = sorted(zip(*(answers.column(c).to_pylist() for c in ("level", "range", "counts"))), key=lambda r: r[:2])
-        counts = [np.concatenate([_unpack_counts(c) for k, _, c in rows if k == level] or [np.zeros(0, np.int64)]) for level in (0, 1)]
+        counts = [np.concatenate([unpack_counts(c) for k, _, c in rows if k == level] or [np.zeros(0, np.int64)]) for level in (0, 1)]
         _, word = np.unique(tokens, return_inverse=True)
         _, place, pair = np.unique(pairs, return_index=True, return_inverse=True)
         seen = counts[0]
