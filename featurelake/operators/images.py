@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import functools
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -25,6 +26,15 @@ from featurelake.operators.sampling import keyed_uniform
 SIDE = 28
 # Images per NumPy call when augmenting a batch.
 AUGMENT_CHUNK = 512
+# Images whose results are held at once; an Arrow batch may have thousands.
+IMAGES_AT_ONCE = 256
+
+
+def few_at_once(batches, convert) -> Iterator[pd.Series]:
+    """``convert`` on a few rows of each batch at a time; batches are tuples of columns."""
+    for columns in batches:
+        for at in range(0, len(columns[0]), IMAGES_AT_ONCE):
+            yield convert(*(c.iloc[at : at + IMAGES_AT_ONCE] for c in columns))
 
 
 @pandas_udf(T.ArrayType(T.IntegerType()))
@@ -313,9 +323,9 @@ def grey_from_bgr(data: bytes, n_channels: int) -> bytes:
 
 
 @pandas_udf(T.BinaryType())
-def grey_bytes(data: pd.Series, n_channels: pd.Series) -> pd.Series:
+def grey_bytes(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
     """8-bit grey pixels of decoded images, row-major."""
-    return pd.Series([grey_from_bgr(d, int(c)) for d, c in zip(data, n_channels)])
+    return few_at_once(batches, lambda data, channels: pd.Series([grey_from_bgr(d, int(c)) for d, c in zip(data, channels)]))
 
 
 def _bicubic(x: np.ndarray, a: float = -0.5) -> np.ndarray:
@@ -361,6 +371,6 @@ def resize_bicubic(grey: bytes, height: int, width: int, side: int = SIDE) -> np
 
 
 @pandas_udf(T.ArrayType(T.IntegerType()))
-def resized_pixels(grey: pd.Series, height: pd.Series, width: pd.Series) -> pd.Series:
+def resized_pixels(batches: Iterator[tuple[pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.Series]:
     """Grey images resampled to 28x28, as 784 ints 0..255."""
-    return pd.Series([resize_bicubic(g, int(h), int(w)) for g, h, w in zip(grey, height, width)])
+    return few_at_once(batches, lambda *columns: pd.Series([resize_bicubic(g, int(h), int(w)) for g, h, w in zip(*columns)]))
