@@ -38,9 +38,13 @@ def few_at_once(batches, convert) -> Iterator[pd.Series]:
 
 
 @pandas_udf(T.ArrayType(T.IntegerType()))
-def byte_values(data: pd.Series) -> pd.Series:
+def byte_values(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
     """Binary pixel bytes as a list of ints 0..255."""
-    return data.map(lambda b: np.frombuffer(b, dtype=np.uint8).astype(np.int32) if b is not None else None)
+
+    def values(data: pd.Series) -> pd.Series:
+        return data.map(lambda b: np.frombuffer(b, dtype=np.uint8).astype(np.int32) if b is not None else None)
+
+    return few_at_once(((data,) for data in batches), values)
 
 
 def normalized(pixels: str | Column, mean: float = 0.5, std: float = 0.5) -> Column:

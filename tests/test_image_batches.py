@@ -12,6 +12,7 @@ ROWS = 3 * img.IMAGES_AT_ONCE + 1
 @pytest.mark.parametrize(
     "function, columns",
     [
+        (img.byte_values, [bytes(784)]),
         (img.grey_bytes, [bytes(784 * 3), 3]),
         (img.resized_pixels, [bytes(40 * 30), 40, 30]),
     ],
