@@ -10,6 +10,8 @@ the forward pass on chunks of a few hundred images with NumPy.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark import Broadcast
@@ -18,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
+from featurelake.operators.images import few_at_once
 from featurelake.operators.network import TENSOR_SHAPES, forward
 
 # Images per forward call: conv1 activations take about 100 kB per image.
@@ -64,10 +67,8 @@ def logits_column(spark: SparkSession, weights: dict[str, np.ndarray] | Broadcas
     shared = weights if isinstance(weights, Broadcast) else spark.sparkContext.broadcast(weights)
 
     @pandas_udf(T.ArrayType(T.DoubleType()))
-    def logits(v: pd.Series) -> pd.Series:
-        if len(v) == 0:
-            return pd.Series([], dtype=object)
-        return pd.Series(list(_logits(shared.value, v)))
+    def logits(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        return few_at_once(((v,) for v in batches), lambda v: pd.Series(list(_logits(shared.value, v))))
 
     return logits(F.col(values) if isinstance(values, str) else values)
 
