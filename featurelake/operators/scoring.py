@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
-from featurelake.operators.images import few_at_once
+from featurelake.operators.images import IMAGES_AT_ONCE, few_at_once
 from featurelake.operators.network import TENSOR_SHAPES, forward
 
 # Images per forward call: conv1 activations take about 100 kB per image.
@@ -101,13 +101,13 @@ def predictions_by_version(
 
     def score(batches):
         for pdf in batches:
-            if pdf.empty:
-                continue
-            for version, w in shared.value.items():
-                lg = _logits(w, pdf[values])
-                out = pdf[keys].copy()
-                out["version"] = np.int32(version)
-                out["predicted"] = lg.argmax(axis=1).astype(np.int32)
-                yield out
+            for at in range(0, len(pdf), IMAGES_AT_ONCE):
+                part = pdf.iloc[at : at + IMAGES_AT_ONCE]
+                for version, w in shared.value.items():
+                    lg = _logits(w, part[values])
+                    out = part[keys].copy()
+                    out["version"] = np.int32(version)
+                    out["predicted"] = lg.argmax(axis=1).astype(np.int32)
+                    yield out
 
     return df.select(*keys, values).mapInPandas(score, schema)
