@@ -86,6 +86,30 @@ def test_daily_tables_equal_a_full_refresh_after_an_interrupted_day(spark, monke
     assert totals == [("2026-01-01", 5, 5), ("2026-01-02", 2, 7), ("2026-01-05", 6, 13), ("2026-01-06", 1, 13)]
 
 
+def test_a_day_reads_no_older_rows_and_gold_has_the_latest_ranks(spark, monkeypatch):
+    rows = landed(spark, days_of_people())
+    tables, encoded = daily.DailyLayers(spark, run_folder(spark, "daily")), []
+    encode, take_in = layers.encode_gold, tables.take_in
+
+    def counting(base, *args, **kwargs):
+        encoded.append(base.count())
+        return encode(base, *args, **kwargs)
+
+    def checked(day, settle):
+        take_in(day, settle)
+        if day == dt.date(2026, 1, 5):
+            with monkeypatch.context() as patch:
+                patch.setattr(layers, "encode_gold", encode)
+                full = layers.refresh_layers(rows.where("landed_at < '2026-01-06'"), run_folder(spark, "full"))
+                assert same_rows(tables.table("gold"), full["gold"])
+
+    monkeypatch.setattr(layers, "encode_gold", counting)
+    monkeypatch.setattr(tables, "take_in", checked)
+    tables.refresh(rows)
+    # Only after the last day are all rows written anew, since the ranks had changed.
+    assert encoded == [5, 2, 6, 13]
+
+
 def test_daily_tables_begin_with_a_day_without_silver_rows(spark):
     rows = landed(spark, [(at(1, 1), "a", 1, {"PassengerId": "1"}), (at(1, 2), "a", 1, person(1))])
     tables = daily.DailyLayers(spark, run_folder(spark, "daily"))
