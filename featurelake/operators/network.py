@@ -35,43 +35,41 @@ def initial_weights(seed: int) -> dict[str, np.ndarray]:
 
 
 def _patches(x: np.ndarray) -> np.ndarray:
-    """(n, c, h, w) -> (n, h, w, c*9) zero-padded 3x3 patches."""
-    n, c, h, w = x.shape
-    xp = np.pad(x, ((0, 0), (0, 0), (1, 1), (1, 1)))
-    win = np.lib.stride_tricks.sliding_window_view(xp, (3, 3), axis=(2, 3))  # n, c, h, w, 3, 3
-    return win.transpose(0, 2, 3, 1, 4, 5).reshape(n, h, w, c * 9)
+    """(n, h, w, c) -> (n*h*w, 9*c) zero-padded 3x3 patches."""
+    n, h, w, c = x.shape
+    padded = np.zeros((n, h + 2, w + 2, c), x.dtype)
+    padded[:, 1:-1, 1:-1] = x
+    out = np.empty((n, h, w, 9, c), x.dtype)
+    for k in range(9):
+        out[:, :, :, k] = padded[:, k // 3 : k // 3 + h, k % 3 : k % 3 + w]
+    return out.reshape(n * h * w, 9 * c)
 
 
-def _conv(x: np.ndarray, weight: np.ndarray, bias: np.ndarray):
-    cols = _patches(x)
-    out = cols @ weight.reshape(weight.shape[0], -1).T + bias  # n, h, w, out
-    return out.transpose(0, 3, 1, 2), cols
+def _kernel(weight: np.ndarray) -> np.ndarray:
+    """(out, in, 3, 3) -> (9*in, out), in the order of a patch."""
+    return weight.transpose(2, 3, 1, 0).reshape(-1, weight.shape[0])
 
 
-def _pool(x: np.ndarray):
-    n, c, h, w = x.shape
-    r = x.reshape(n, c, h // 2, 2, w // 2, 2)
-    out = r.max(axis=(3, 5))
-    return out, r
+def _block(x: np.ndarray, weight: np.ndarray, bias: np.ndarray):
+    """Convolution, 2x2 max-pool, bias and ReLU; the last two commute with the pool and so touch a quarter of the values."""
+    n, h, w, _ = x.shape
+    cols = _patches(x)
+    z = (cols @ _kernel(weight)).reshape(n, h // 2, 2, w // 2, 2, -1)
+    top = np.maximum(np.maximum(z[:, :, 0, :, 0], z[:, :, 0, :, 1]), np.maximum(z[:, :, 1, :, 0], z[:, :, 1, :, 1]))
+    return np.maximum(top + bias, 0), (cols, z, top)
 
 
 def forward(weights: dict[str, np.ndarray], images: np.ndarray, keep: bool = False):
     """Logits (n, 10) for images (n, 28, 28) of normalised floats."""
-    x0 = images[:, None, :, :].astype(np.float32)
-    z1, c1 = _conv(x0, weights["conv1.weight"], weights["conv1.bias"])
-    a1 = np.maximum(z1, 0)
-    p1, r1 = _pool(a1)
-    z2, c2 = _conv(p1, weights["conv2.weight"], weights["conv2.bias"])
-    a2 = np.maximum(z2, 0)
-    p2, r2 = _pool(a2)
-    flat = p2.reshape(p2.shape[0], -1)
+    p1, b1 = _block(images[..., None].astype(np.float32), weights["conv1.weight"], weights["conv1.bias"])
+    p2, b2 = _block(p1, weights["conv2.weight"], weights["conv2.bias"])
+    flat = p2.transpose(0, 3, 1, 2).reshape(len(p2), -1)
     z3 = flat @ weights["fc1.weight"].T + weights["fc1.bias"]
     a3 = np.maximum(z3, 0)
     logits = a3 @ weights["fc2.weight"].T + weights["fc2.bias"]
     if not keep:
         return logits
-    cache = dict(x0=x0, z1=z1, c1=c1, a1=a1, p1=p1, r1=r1, z2=z2, c2=c2, a2=a2, p2=p2, r2=r2, flat=flat, z3=z3, a3=a3)
-    return logits, cache
+    return logits, dict(p1=p1, b1=b1, p2=p2, b2=b2, flat=flat, z3=z3, a3=a3)
 
 
 def softmax_loss(logits: np.ndarray, labels: np.ndarray):
@@ -86,33 +84,32 @@ def softmax_loss(logits: np.ndarray, labels: np.ndarray):
     return loss, grad / n
 
 
-def _unpool(grad: np.ndarray, r: np.ndarray, pooled: np.ndarray) -> np.ndarray:
+def _unpool(grad: np.ndarray, z: np.ndarray, top: np.ndarray) -> np.ndarray:
     """Route pooled gradients to the maximum of each 2x2 window (first on ties, row by row)."""
-    n, c, h2, _, w2, _ = r.shape
-    mask = np.zeros(r.shape, dtype=grad.dtype)
-    free = np.ones(pooled.shape, dtype=bool)
+    out = np.empty(z.shape, grad.dtype)
+    left = grad.copy()
     for dy, dx in ((0, 0), (0, 1), (1, 0), (1, 1)):
-        hit = free & (r[:, :, :, dy, :, dx] == pooled)
-        mask[:, :, :, dy, :, dx] = hit
-        free &= ~hit
-    mask *= grad[:, :, :, None, :, None]
-    return mask.reshape(n, c, h2 * 2, w2 * 2)
-
-
-def _conv_back(grad_out: np.ndarray, cols: np.ndarray, weight: np.ndarray, x_shape):
-    """Gradients of weight and bias, and of the input unless ``x_shape`` is None."""
-    n, co, h, w = grad_out.shape
-    g = grad_out.transpose(0, 2, 3, 1).reshape(-1, co)
-    dw = (g.T @ cols.reshape(-1, cols.shape[-1])).reshape(weight.shape)
-    db = g.sum(axis=0)
-    if x_shape is None:
-        return dw, db, None
-    dcols = (g @ weight.reshape(co, -1)).reshape(n, h, w, x_shape[1], 3, 3)
-    dxp = np.zeros((n, x_shape[1], h + 2, w + 2), dtype=grad_out.dtype)
-    for ky in range(3):
-        for kx in range(3):
-            dxp[:, :, ky : ky + h, kx : kx + w] += dcols[:, :, :, :, ky, kx].transpose(0, 3, 1, 2)
-    return dw, db, dxp[:, :, 1:-1, 1:-1]
+        part = left * (z[:, :, dy, :, dx] == top)
+        out[:, :, dy, :, dx] = part
+        left -= part
+    return out.reshape(-1, grad.shape[-1])
+
+
+def _block_back(grad: np.ndarray, kept, weight: np.ndarray):
+    """Gradients of a block's weight and bias, and of its convolution's output, from that of its pooled sums."""
+    cols, z, top = kept
+    spread = _unpool(grad, z, top)
+    dw = (cols.T @ spread).reshape(3, 3, weight.shape[1], weight.shape[0]).transpose(3, 2, 0, 1)
+    return dw, grad.sum(axis=(0, 1, 2)), spread
+
+
+def _input_gradient(spread: np.ndarray, weight: np.ndarray, shape) -> np.ndarray:
+    n, h, w, c = shape
+    patches = (spread @ _kernel(weight).T).reshape(n, h, w, 9, c)
+    padded = np.zeros((n, h + 2, w + 2, c), spread.dtype)
+    for k in range(9):
+        padded[:, k // 3 : k // 3 + h, k % 3 : k % 3 + w] += patches[:, :, :, k]
+    return padded[:, 1:-1, 1:-1]
 
 
 def gradients(weights: dict[str, np.ndarray], images: np.ndarray, labels: np.ndarray):
@@ -125,12 +122,12 @@ def gradients(weights: dict[str, np.ndarray], images: np.ndarray, labels: np.nda
     d3 = (d @ weights["fc2.weight"]) * (k["z3"] > 0)
     g["fc1.weight"] = d3.T @ k["flat"]
     g["fc1.bias"] = d3.sum(axis=0)
-    dp2 = (d3 @ weights["fc1.weight"]).reshape(k["p2"].shape)
-    da2 = _unpool(dp2, k["r2"], k["p2"]) * (k["z2"] > 0)
-    g["conv2.weight"], g["conv2.bias"], dp1 = _conv_back(da2, k["c2"], weights["conv2.weight"], k["p1"].shape)
-    da1 = _unpool(dp1, k["r1"], k["p1"]) * (k["z1"] > 0)
-    g["conv1.weight"], g["conv1.bias"], _ = _conv_back(da1, k["c1"], weights["conv1.weight"], None)
-    return loss, {n: v.astype(np.float32) for n, v in g.items()}
+    n, h, w, c = k["p2"].shape
+    d2 = (d3 @ weights["fc1.weight"]).reshape(n, c, h, w).transpose(0, 2, 3, 1) * (k["p2"] > 0)
+    g["conv2.weight"], g["conv2.bias"], spread = _block_back(d2, k["b2"], weights["conv2.weight"])
+    d1 = _input_gradient(spread, weights["conv2.weight"], k["p1"].shape) * (k["p1"] > 0)
+    g["conv1.weight"], g["conv1.bias"], _ = _block_back(d1, k["b1"], weights["conv1.weight"])
+    return loss, {n: np.ascontiguousarray(v, np.float32) for n, v in g.items()}
 
 
 class Adam:
