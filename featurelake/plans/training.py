@@ -182,7 +182,7 @@ def train_network(spark: SparkSession, rows: DataFrame, n_rows: int, seed: int =
         part = (
             staged.where(F.col("round") == r)
             .withColumn("shard", F.col("shard") - begin)
-            .repartitionByRange(end - begin, "shard")
+            .repartitionById(end - begin, F.col("shard"))
             .sortWithinPartitions("shard", "place")
         )
         results = part.select("shard", "label", "values").mapInPandas(_shard_trainer(shared, r * BATCHES_PER_SHARD), SHARD_RESULT)
@@ -206,9 +206,13 @@ def training_sets(spark: SparkSession, folder: str, seed: int = SEED):
     test = split.where(~F.col("in_train")).drop("in_train")
     replicated, copies = sampling.replicate(train_src, digits.REPLICATE_TARGET, keys=digits.KEY)
     numbered = replicated.withColumn("number", (F.col("rank") - 1) * copies + F.col("copy"))
+    n_rows = train_src.count() * copies
+    if copies == 1:
+        # Augmented rows are four times the stored ones, and are sorted by round: no task may hold too many.
+        numbered = sampling.spread(numbered, n_rows, digits.KEY, sampling.ROWS_PER_COPY_PARTITION)
     train_rows = augmented(numbered.withColumn("epoch", F.lit(0)), seed, [*digits.KEY, "copy", "epoch"])
     test_rows = digits.with_int_pixels(test).select(*digits.KEY, "label", normalized("pixels").alias("values"))
-    return train_rows.select("number", "label", "values"), train_src.count() * copies, test_rows, copies
+    return train_rows.select("number", "label", "values"), n_rows, test_rows, copies
 
 
 def store_weights(spark: SparkSession, folder: str, trained: dict, root: str) -> tuple[WeightsStore, int]:

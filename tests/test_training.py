@@ -52,3 +52,14 @@ def test_shuffled_places_use_every_place_once(spark):
         assert sorted(places) == list(range(count))
     far = spark.range(10**12 - 3, 10**12).select(sampling.shuffled_place("id", 10**12)).collect()
     assert len({r[0] for r in far}) == 3 and all(0 <= r[0] < 10**12 for r in far)
+
+
+def test_tasks_stay_small_when_no_copies_are_needed(spark, monkeypatch):
+    # Made-up images, all alike: there are enough of them without copies.
+    images = spark.range(300).selectExpr("'s' AS shard", "cast(id AS int) AS position", "1 AS label", "cast(repeat('a', 784) AS binary) AS pixels")
+    monkeypatch.setattr(training.digits, "valid_images", lambda *_: images)
+    monkeypatch.setattr(training.digits, "REPLICATE_TARGET", 200)
+    monkeypatch.setattr(sampling, "ROWS_PER_COPY_PARTITION", 10)
+    rows, n_rows, _, copies = training.training_sets(spark, "")
+    assert (n_rows, copies, rows.rdd.getNumPartitions()) == (240, 1, 24)
+    assert sorted(r[0] for r in rows.select("number").collect()) == list(range(240))
