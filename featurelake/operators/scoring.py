@@ -5,7 +5,7 @@ network has a fixed architecture, so one version is always eight tensors of
 about 420k floats (1.7 MB): a size bound that holds whatever the data size,
 which is what makes shipping the weights to every executor as a broadcast
 variable safe.  Images flow through Arrow batches; each Python worker runs
-the forward pass on chunks of a few hundred images with NumPy.
+the forward pass on chunks of a few dozen images with NumPy.
 """
 
 from __future__ import annotations
@@ -23,8 +23,8 @@ from pyspark.sql.functions import pandas_udf
 from featurelake.operators.images import IMAGES_AT_ONCE, few_at_once
 from featurelake.operators.network import TENSOR_SHAPES, forward
 
-# Images per forward call: conv1 activations take about 100 kB per image.
-CHUNK = 256
+# Images per forward call: patches and activations take about 400 kB per image.
+CHUNK = 32
 PARAMS_PER_VERSION = sum(int(np.prod(s)) for s in TENSOR_SHAPES.values())
 
 
