@@ -36,6 +36,8 @@ NO_LANGUAGE = "und"
 RANK_PARTS = 64
 TABLE_BITS = 27
 SLICE_BYTES = 8 << 20
+# Runs spelled out at a time: as Python values they take far more memory than in arrays.
+RUNS_AT_ONCE = 1 << 16
 
 PIECE_ENDS = b".,;:!?\n\v\f\r"
 IN_PIECES = word_rule(b" \t" + PIECE_ENDS, fold_case=True)
@@ -110,19 +112,21 @@ def _longest_runs(table):
                 longer[len(linked) - step :] = False
                 size += longer
                 key = np.where(longer, mix(key + np.uint64(step)) + np.roll(words.hash, -step), key)
-            _, at, times = np.unique(mix(key), return_index=True, return_counts=True)
+            _, every, counts = np.unique(mix(key), return_index=True, return_counts=True)
             plain = _FOLDED[data].tobytes()
-            spans = zip(words.start[at].tolist(), words.end[at + size[at] - 1].tolist(), size[at].tolist())
-            runs = [b" ".join(plain[a:b].split()) if n > 1 else plain[a:b] for a, b, n in spans]
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(names, pa.string()).take(pa.array(language[at])),
-                    pa.array(runs, pa.binary()).cast(pa.string()),
-                    pa.array(size[at].astype(np.int32)),
-                    pa.array(times),
-                ],
-                names=["lang", "run", "size", "n"],
-            )
+            for low in range(0, len(every), RUNS_AT_ONCE):
+                at, times = every[low : low + RUNS_AT_ONCE], counts[low : low + RUNS_AT_ONCE]
+                spans = zip(words.start[at].tolist(), words.end[at + size[at] - 1].tolist(), size[at].tolist())
+                runs = [b" ".join(plain[a:b].split()) if n > 1 else plain[a:b] for a, b, n in spans]
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        pa.array(names, pa.string()).take(pa.array(language[at])),
+                        pa.array(runs, pa.binary()).cast(pa.string()),
+                        pa.array(size[at].astype(np.int32)),
+                        pa.array(times),
+                    ],
+                    names=["lang", "run", "size", "n"],
+                )
 
     return count
 

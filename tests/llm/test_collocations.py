@@ -5,10 +5,13 @@ from __future__ import annotations
 import random
 import re
 from collections import Counter
+from types import SimpleNamespace
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
-from featurelake.llm.collocations import collocations
+from featurelake.llm.collocations import TABLE_BITS, _longest_runs, collocations
 
 
 def plain_collocations(rows, least, percent, top):
@@ -63,3 +66,15 @@ def test_equals_plain_counting(spark, texts, least, percent, top):
 
 def test_empty_table(spark):
     assert collocations(spark.createDataFrame([], "lang string, text string")).count() == 0
+
+
+def test_runs_of_a_long_text_are_spelled_in_parts():
+    # A made-up text in which no word repeats.
+    text = " ".join(f"w{i}" for i in range(150_000))
+    batch = pa.RecordBatch.from_pydict({"lang": ["en"], "text": [text]})
+    every_pair = SimpleNamespace(value=np.full(1 << (TABLE_BITS - 6), 2**64 - 1, np.uint64))
+    parts = list(_longest_runs(every_pair)([batch]))
+    assert max(part.num_rows for part in parts) <= 70_000
+    runs = {run for part in parts for run in part.column("run").to_pylist()}
+    words = text.split()
+    assert runs == {" ".join(words[i : i + 4]) for i in range(len(words))}
