@@ -4,19 +4,24 @@ from __future__ import annotations
 
 import datetime as dt
 import time
+from multiprocessing.pool import ThreadPool
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from featurelake.operators.metrics import auc_roc
 from featurelake.plans.comparison import fit_trees
 from featurelake.plans.history import MERGE_ORDER, landing_day
+from featurelake.plans.models import persisted
 from featurelake.plans.tracking import RunLog
 from featurelake.plans.upsert import VALUE_COLUMNS
 from featurelake.session import run_folder
 from featurelake.sources.tables import manifest
 
 EXPERIMENT = "monthly_backtest"
+# Months trained side by side: boosting is a long row of short jobs, which leave cores idle.
+MONTHS_AT_ONCE = 3
 
 
 def last_of_each_month(landed: DataFrame) -> DataFrame:
@@ -41,8 +46,8 @@ def backtest(landed: DataFrame, root: str, log: RunLog) -> DataFrame:
     last_of_each_month(landed).write.parquet(f"{root}/versions")
     versions = spark.read.parquet(f"{root}/versions")
     months = sorted(r[0] for r in versions.select("first_month").distinct().collect())
-    results = []
-    for month in months[1:]:
+
+    def test_month(month: dt.date):
         started, t0 = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), time.perf_counter()
         past = versions.where(F.col("month") < F.lit(month)).groupBy("PassengerId").agg(F.max_by("row", "month").alias("row"))
         new = versions.where((F.col("month") == F.lit(month)) & (F.col("first_month") == F.lit(month)))
@@ -53,9 +58,16 @@ def backtest(landed: DataFrame, root: str, log: RunLog) -> DataFrame:
             sides.append(spark.read.parquet(path))
         train, test = sides
         scored = fit_trees(train).probabilities(test, ["PassengerId"]).withColumnRenamed("probability", "score")
-        area = float(auc_roc(scored).first()[0])
-        log.append(EXPERIMENT, started, time.perf_counter() - t0, {"month": month}, {"auc_roc": area})
-        results.append((month, train.count(), test.count(), area))
+        # The curve reads the scores several times.
+        with persisted(scored):
+            area = float(auc_roc(scored).first()[0])
+        return started, time.perf_counter() - t0, (month, train.count(), test.count(), area)
+
+    results = []
+    with ThreadPool(MONTHS_AT_ONCE) as pool:
+        for started, seconds, result in pool.imap(inheritable_thread_target(spark)(test_month), months[1:]):
+            log.append(EXPERIMENT, started, seconds, {"month": result[0]}, {"auc_roc": result[3]})
+            results.append(result)
     return spark.createDataFrame(results, "month date, n_train bigint, n_test bigint, auc_roc double")
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import threading
 
 import numpy as np
 import pytest
@@ -162,6 +163,26 @@ def test_backtest_knows_only_what_landed_before(spark):
     assert backtest.backtest(landed(spark, rows[:40]), run_folder(spark, "backtest"), log).count() == 0
 
 
+def test_backtest_trains_months_side_by_side(spark, monkeypatch):
+    both, fit = threading.Barrier(2, timeout=60), backtest.fit_trees
+
+    def fit_together(train):
+        both.wait()
+        return fit(train)
+
+    monkeypatch.setattr(backtest, "fit_trees", fit_together)
+    amounts = dict.fromkeys(["Age", "RoomService", "FoodCourt", "ShoppingMall"], "1")
+    rows = [
+        (at(month, 3), f"{month}", i, person(100 * month + i, **amounts, Spa=str(i % 2 * 100), Transported=str(i % 2 == 1)))
+        for month in (1, 2, 3)
+        for i in range(20)
+    ]
+    log = RunLog(spark, run_folder(spark, "tracking"))
+    got = backtest.backtest(landed(spark, rows), run_folder(spark, "backtest"), log).collect()
+    assert [tuple(r) for r in got] == [(dt.date(2026, 2, 1), 20, 20, 1.0), (dt.date(2026, 3, 1), 40, 20, 1.0)]
+    assert log.runs(backtest.EXPERIMENT).count() == 2
+
+
 def test_wrong_labels_are_found_wherever_the_shape_stands(spark):
     """Bars and squares at random places; three have the other's label, one of them in several copies."""
     rng, rows = np.random.default_rng(5), []
