@@ -64,8 +64,8 @@ class Words(NamedTuple):
 
 
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The UTF-8 bytes of a text column and each text's offset; null texts are empty."""
-    column = column.cast(pa.large_string()).fill_null("")
+    """The bytes of a text (UTF-8) or binary column and each value's offset; nulls are empty."""
+    column = column.cast(pa.large_binary()).fill_null(b"")
     _, offsets, data = column.buffers()
     at = np.frombuffer(offsets, np.int64)[column.offset : column.offset + len(column) + 1]
     if data is None or len(column) == 0 or at[-1] == at[0]:
