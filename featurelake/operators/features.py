@@ -160,18 +160,11 @@ def frequency_index(df: DataFrame, cols: list[str]) -> DataFrame:
 
 
 def ranked_counts(counts: DataFrame) -> DataFrame:
-    """``frequency_index`` of rows that are counted already: (column_name, value, n)."""
-    ranked_w = Window.partitionBy("column_name").orderBy(F.desc("n"), F.asc("value"))
-    labelled = counts.where(F.col("value").isNotNull()).withColumn(
-        "index", (F.row_number().over(ranked_w) - 1).cast("double")
-    )
-    sizes = labelled.groupBy("column_name").agg(F.count(F.lit(1)).cast("double").alias("k"))
-    nulls = (
-        counts.where(F.col("value").isNull())
-        .join(sizes, "column_name", "left")
-        .select("column_name", "value", F.coalesce("k", F.lit(0.0)).alias("index"), "n")
-    )
-    return labelled.select("column_name", "value", "index", "n").unionByName(nulls)
+    """``frequency_index`` of rows that are counted already: (column_name, value, n), no value twice."""
+    # NULL comes last, so its place is the number of values before it.
+    order = Window.partitionBy("column_name").orderBy(F.col("value").isNull(), F.desc("n"), F.asc("value"))
+    index = (F.row_number().over(order) - 1).cast("double")
+    return counts.select("column_name", "value", index.alias("index"), "n")
 
 
 def indexer_from_vocabulary(

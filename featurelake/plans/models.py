@@ -79,17 +79,22 @@ def coefficient_rows(spark: SparkSession, model: LogisticRegressionModel) -> Dat
     return spark.createDataFrame(coefs, "slot int, coefficient double")
 
 
-def labelled_features(spark: SparkSession, folder: str, fit_on: str = "all"):
-    """Prepared passenger rows with a ``features`` vector and a double label.
+def split_passengers(spark: SparkSession, folder: str) -> DataFrame:
+    """Prepared passenger rows, about 75% of them marked ``in_train``."""
+    return keyed_split(prepared_rows(spark, folder), ROW_ID, 0.75, SPLIT_SEED)
+
+
+def labelled_features(passengers: DataFrame, fit_on: str = "all"):
+    """Split passengers with a ``features`` vector and a double label.
 
     ``fit_on="train"`` fits the preparation on the training side of the
     split only, so test rows never shape the medians, indexes or scales.
+    Fitting reads ``passengers`` several times.
     Returns (rows with in_train, fitted preparation).
     """
-    rows = keyed_split(prepared_rows(spark, folder), ROW_ID, 0.75, SPLIT_SEED)
-    fit_rows = rows.where("in_train") if fit_on == "train" else rows
+    fit_rows = passengers.where("in_train") if fit_on == "train" else passengers
     model = fit_feature_model(fit_rows)
-    out = model.transform(rows).select(
+    out = model.transform(passengers).select(
         *ROW_ID, "features", F.col("label").cast("double").alias("label"), "in_train"
     )
     return out, model
@@ -97,7 +102,7 @@ def labelled_features(spark: SparkSession, folder: str, fit_on: str = "all"):
 
 def logistic_regression(spark: SparkSession, folder: str) -> DataFrame:
     """Coefficients of the logistic model (regParam 0.01, elasticNetParam 0) on all rows."""
-    rows, _ = labelled_features(spark, folder)
+    rows, _ = labelled_features(split_passengers(spark, folder))
     model = logistic(0.01, 0.0).fit(rows)
     return coefficient_rows(spark, model)
 
@@ -115,7 +120,7 @@ def batch_scores(model: LogisticRegressionModel, rows: DataFrame) -> DataFrame:
 
 def batch_score(spark: SparkSession, folder: str) -> DataFrame:
     """Score every prepared row with the logistic model fitted on all rows."""
-    rows, _ = labelled_features(spark, folder)
+    rows, _ = labelled_features(split_passengers(spark, folder))
     with persisted(rows):
         model = logistic(0.01, 0.0).fit(rows)
         return _materialise(batch_scores(model, rows))
@@ -166,15 +171,15 @@ def grid_table(spark: SparkSession, cv_model, grid) -> DataFrame:
     )
 
 
-def _tuned(spark: SparkSession, folder: str, fit_on: str = "all"):
-    rows, prep = labelled_features(spark, folder, fit_on)
+def _tuned(passengers: DataFrame, fit_on: str = "all"):
+    rows, prep = labelled_features(passengers, fit_on)
     train = rows.where("in_train")
     return rows, train, prep
 
 
 def grid_cross_validate(spark: SparkSession, folder: str) -> DataFrame:
     """Mean 3-fold ROC AUC of each grid point on the training side."""
-    _, train, _ = _tuned(spark, folder)
+    _, train, _ = _tuned(split_passengers(spark, folder))
     with persisted(train):
         cv_model, grid = cross_validate(train)
     return grid_table(spark, cv_model, grid)
@@ -182,7 +187,7 @@ def grid_cross_validate(spark: SparkSession, folder: str) -> DataFrame:
 
 def best_model_report(spark: SparkSession, folder: str) -> DataFrame:
     """The grid winner refitted on all training rows: parameters, AUC, coefficients."""
-    _, train, _ = _tuned(spark, folder)
+    _, train, _ = _tuned(split_passengers(spark, folder))
     with persisted(train):
         cv_model, grid = cross_validate(train)
     best = grid_table(spark, cv_model, grid).where("is_best").first()
@@ -204,8 +209,10 @@ def tuned_classifier(spark: SparkSession, folder: str, fit_on: str = "train", lo
     """
     started = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     t0 = time.perf_counter()
-    rows, train, prep = _tuned(spark, folder, fit_on)
-    with persisted(rows):
+    passengers = split_passengers(spark, folder)
+    # The cleaned rows are kept rather than all features: they are smaller, and fitting the preparation needs them too.
+    with persisted(passengers):
+        rows, train, prep = _tuned(passengers, fit_on)
         with persisted(train):
             cv_model, grid = cross_validate(train)
         best = cv_model.bestModel
@@ -213,8 +220,9 @@ def tuned_classifier(spark: SparkSession, folder: str, fit_on: str = "train", lo
         scored = best.transform(test).select(
             F.get(vector_to_array("probability"), 1).alias("score"), "label"
         )
-        aucs = auc_both(scored).first()
-        counts = rows.agg(
+        with persisted(scored):
+            aucs = auc_both(scored).first()
+        counts = passengers.agg(
             F.count(F.lit(1)).alias("n_rows"),
             F.count(F.when(F.col("in_train"), 1)).alias("n_train"),
         ).first()
