upload_prediction_audit: parse each message once

Symptom: Most of the audit's CPU time went into the step that filters the prediction messages, not into scoring the uploads.
Evidence: Messages were decoded after copies were dropped, so Spark moved the conditions on status, version and upload id below the decoding. The filter then parsed the JSON text again for every mention of a field, 33 times in its plan.
Fix: Messages are decoded before copies are dropped. Conditions then apply to decoded columns, and only those columns are shuffled, not the message text. Other jobs over the decoded log gain from this too, but were not measured.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1731 -> 568 s, shuffle 0.79 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 0.67 GB, longest task 111 -> 28 s, peak JVM execution memory of a task 268 -> 203 MB; at 6 GB of input CPU 9927 -> 2022 s, shuffle 4.74 -> 2.93 GB, spill 0.00 -> 0.00 GB, read 4.02 -> 4.02 GB, longest task 140 -> 45 s, peak JVM execution memory of a task 638 -> 445 MB; with hot keys, at 1 GB of input CPU 1843 -> 634 s, shuffle 0.79 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 0.67 GB, longest task 116 -> 31 s, peak JVM execution memory of a task 268 -> 203 MB.

@@ -41,8 +41,8 @@ def payload_status(value: str | Column = "value", parsed: str | Column = "_msg")
     )
 
 
-def decode_records(records: DataFrame) -> DataFrame:
-    """Topic records as log rows: device text, status and the typed payload fields.
+def decode_records(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Topic records as log rows: device text, status and the typed payload fields, after the columns to ``keep``.
 
     The payload fields are NULL unless the status is 'ok'.
     """
@@ -51,6 +51,7 @@ def decode_records(records: DataFrame) -> DataFrame:
     # Only text counts as a file name, not the spelling of a number.
     named = F.schema_of_variant("_msg.file_name") == "STRING"
     return parsed.select(
+        *keep,
         "partition",
         "offset",
         F.col("key").cast("string").alias("device"),

@@ -19,8 +19,13 @@ from featurelake.sources.tables import read_table
 
 
 def decoded_log(spark: SparkSession, folder: str) -> DataFrame:
-    """The prediction log of the whole topic, one row per distinct record, with timestamps."""
-    return decode_records(distinct_records(read_table(spark, folder, "prediction_topic")))
+    """The prediction log of the whole topic, one row per distinct record, with timestamps.
+
+    Payloads are decoded before copies are dropped.  Conditions on the log then
+    apply to decoded columns; after it, each one would parse the payload again.
+    """
+    decoded = decode_records(read_table(spark, folder, "prediction_topic"), keep=("topic",))
+    return distinct_records(decoded).drop("topic")
 
 
 def payload_quality(log: DataFrame) -> DataFrame:
