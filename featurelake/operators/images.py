image_rotate: find each pixel's source once

Symptom: Turning 58,852 small images kept the executors busy for two minutes of CPU time, nearly all of it in one stage.
Evidence: Spark computes an expression anew wherever a lambda mentions it. Each of an image's 784 pixels worked out its source column and row three times each, every time with a new sine and cosine.
Fix: Sine, cosine and what a row of pixels shares are computed once a row, and each pixel's source once. The arithmetic is the same, still in built-in functions.
Effect: at 1 GB of input CPU 1587 -> 658 s, shuffle 0.15 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 126 -> 46 s, peak JVM execution memory of a task 141 -> 141 MB; at 6 GB of input CPU 8275 -> 3114 s, shuffle 0.91 -> 0.91 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.49 GB, longest task 591 -> 221 s, peak JVM execution memory of a task 327 -> 327 MB; with hot keys, at 1 GB of input CPU 1795 -> 699 s, shuffle 0.15 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 150 -> 58 s, peak JVM execution memory of a task 141 -> 141 MB.

@@ -62,17 +62,31 @@ def rotated(pixels: str | Column, angle_deg: Column, side: int = SIDE) -> Column
     p = F.col(pixels) if isinstance(pixels, str) else pixels
     c = (side - 1) / 2.0
     rad = F.radians(angle_deg)
-    cos_a, sin_a = F.cos(rad), F.sin(rad)
-
-    def pick(i: Column) -> Column:
-        x = (i % side).cast("double") - F.lit(c)
-        y = F.floor(i / side).cast("double") - F.lit(c)
-        sx = F.floor(F.lit(c) + x * cos_a - y * sin_a + F.lit(0.5)).cast("int")
-        sy = F.floor(F.lit(c) + x * sin_a + y * cos_a + F.lit(0.5)).cast("int")
-        inside = (sx >= 0) & (sx < side) & (sy >= 0) & (sy < side)
-        return F.when(inside, F.get(p, sy * side + sx)).otherwise(F.lit(0))
+    offsets = F.array(*[F.lit(k - c) for k in range(side)])
+    # Spark computes an expression anew wherever a lambda mentions it, so what a row
+    # of pixels shares, and then each pixel's source, is put into a struct first.
+    rows = F.transform(
+        offsets,
+        lambda y: F.struct(
+            F.cos(rad).alias("cos"), F.sin(rad).alias("sin"), (y * F.cos(rad)).alias("y_cos"), (y * F.sin(rad)).alias("y_sin")
+        ),
+    )
 
-    return F.transform(F.sequence(F.lit(0), F.lit(side * side - 1)), pick)
+    def pick(source: Column) -> Column:
+        inside = (source.x >= 0) & (source.x < side) & (source.y >= 0) & (source.y < side)
+        return F.when(inside, F.get(p, source.y * side + source.x)).otherwise(F.lit(0))
+
+    def turned_row(row: Column) -> Column:
+        sources = F.transform(
+            offsets,
+            lambda x: F.struct(
+                F.floor(F.lit(c) + x * row.cos - row.y_sin + F.lit(0.5)).cast("int").alias("x"),
+                F.floor(F.lit(c) + x * row.sin + row.y_cos + F.lit(0.5)).cast("int").alias("y"),
+            ),
+        )
+        return F.transform(sources, pick)
+
+    return F.flatten(F.transform(rows, turned_row))
 
 
 def translated(pixels: str | Column, dx: Column, dy: Column, side: int = SIDE) -> Column:

@@ -39,6 +39,22 @@ def test_rotation_matches_direct_and_zero_is_identity(spark):
     assert same == [int(v) for v in a.ravel()]
 
 
+def test_rotation_finds_each_source_once_and_keeps_odd_rows(spark):
+    a = list(range(1, 785))
+    rows = [(0, a, 10.0), (1, None, 0.0), (2, a, None), (3, a[:5], 0.0), (4, [None, *a[1:]], 0.0), (5, a, math.nan)]
+    df = spark.createDataFrame(rows, "id int, pixels array<int>, angle double")
+    turned = df.select("id", img.rotated("pixels", F.col("angle")).alias("p"))
+    got = {r["id"]: r["p"] for r in turned.collect()}
+    assert got[0] == [int(v) for v in _rotate_direct(np.array(a).reshape(28, 28), 10.0).ravel()]
+    assert got[1] == [None] * 784
+    assert got[2] == [0] * 784
+    assert got[3] == a[:5] + [None] * 779
+    assert got[4] == [None, *a[1:]]
+    assert got[5] == [1] * 784
+    # One source column and one source row for each pixel.
+    assert turned._jdf.queryExecution().optimizedPlan().toString().upper().count("FLOOR(") == 2
+
+
 def test_translation_matches_direct_and_never_adds_ink(spark):
     rng = np.random.default_rng(2)
     a = rng.integers(0, 256, size=(28, 28))
